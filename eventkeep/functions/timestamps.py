@@ -26,11 +26,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _lenient_fields(text: Column) -> list[Column]:
-    """The six numeric fields of the lenient prefix, or nulls when it does not match."""
-    matched = F.regexp_extract(text, LENIENT_PATTERN, 0)
-    numbers = F.regexp_extract_all(matched, F.lit(r"(\d+)"), 1)
-    return [F.get(numbers, i).cast("int") for i in range(6)]
+def time_fields(text: str | Column) -> Column:
+    """The six numbers of the lenient prefix as ``array<int>`` (empty when it does not match).
+
+    Parsing first materialises this array in its own column (see
+    :func:`eventkeep.operators.records.with_validation`), so the regular expression runs
+    once per row however many fields are read from it.
+    """
+    matched = F.regexp_extract(_col(text), LENIENT_PATTERN, 0)
+    return F.transform(F.regexp_extract_all(matched, F.lit(r"(\d+)"), 1), lambda x: x.cast("int"))
+
+
+def _fields(arr: Column) -> list[Column]:
+    return [F.get(arr, i) for i in range(6)]
 
 
 def _epoch_seconds(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
@@ -49,24 +57,16 @@ def _epoch_seconds(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: C
     )
 
 
-def parse_timestamp_lenient(text: str | Column) -> Column:
-    """Parse time text leniently, as a lenient ``SimpleDateFormat`` does.
-
-    Accepts unpadded fields and leading blanks, ignores trailing text and rolls overflowing
-    fields forward. Returns a TIMESTAMP (UTC instant, whole seconds) or null.
-    """
-    y, mo, d, h, mi, s = _lenient_fields(_col(text))
+def lenient_from_fields(fields: Column) -> Column:
+    """The lenient timestamp from :func:`time_fields`, or null when there are none."""
+    y, mo, d, h, mi, s = _fields(fields)
     return F.when(y.isNotNull(), F.timestamp_seconds(_epoch_seconds(y, mo, d, h, mi, s)))
 
 
-def parse_timestamp_strict(text: str | Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd'T'HH:mm:ss`` exactly, in UTC.
-
-    The whole text must match, with two-digit fields, a real calendar date and a clock
-    between 00:00:00 and 23:59:59; anything else gives null.
-    """
+def strict_from_fields(text: str | Column, fields: Column) -> Column:
+    """The strict timestamp from the text and its :func:`time_fields`, or null."""
     t = _col(text)
-    y, mo, d, h, mi, s = _lenient_fields(t)
+    y, mo, d, h, mi, s = _fields(fields)
     first_of_month = F.add_months(F.make_date(y, F.lit(1), F.lit(1)), mo - 1)
     real_day = F.dayofmonth(F.date_add(first_of_month, d - 1)) == d
     valid = (
@@ -81,15 +81,39 @@ def parse_timestamp_strict(text: str | Column) -> Column:
     return F.when(valid, F.timestamp_seconds(_epoch_seconds(y, mo, d, h, mi, s)))
 
 
+def parse_timestamp_lenient(text: str | Column) -> Column:
+    """Parse time text leniently, as a lenient ``SimpleDateFormat`` does.
+
+    Accepts unpadded fields and leading blanks, ignores trailing text and rolls overflowing
+    fields forward. Returns a TIMESTAMP (UTC instant, whole seconds) or null.
+    """
+    return lenient_from_fields(time_fields(text))
+
+
+def parse_timestamp_strict(text: str | Column) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd'T'HH:mm:ss`` exactly, in UTC.
+
+    The whole text must match, with two-digit fields, a real calendar date and a clock
+    between 00:00:00 and 23:59:59; anything else gives null.
+    """
+    return strict_from_fields(text, time_fields(text))
+
+
 def timestamp_form(text: str | Column) -> Column:
     """Which form a time text has: 'space' or 'T' (strict), 'lenient', 'invalid', or 'missing'."""
     t = _col(text)
-    strict = parse_timestamp_strict(t)
+    return form_from_fields(t, time_fields(t))
+
+
+def form_from_fields(text: str | Column, fields: Column) -> Column:
+    """:func:`timestamp_form` from the text and its already extracted fields."""
+    t = _col(text)
+    strict = strict_from_fields(t, fields)
     return (
         F.when(t.isNull(), F.lit("missing"))
         .when(strict.isNotNull() & (F.substring(t, 11, 1) == "T"), F.lit("T"))
         .when(strict.isNotNull(), F.lit("space"))
-        .when(parse_timestamp_lenient(t).isNotNull(), F.lit("lenient"))
+        .when(lenient_from_fields(fields).isNotNull(), F.lit("lenient"))
         .otherwise(F.lit("invalid"))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventkeep.functions.text import decode_utf8, payload_fields
-from eventkeep.functions.timestamps import parse_timestamp_lenient, parse_timestamp_strict
+from eventkeep.functions.timestamps import lenient_from_fields, strict_from_fields, time_fields
 from eventkeep.schema import DELIMITER, EVENT
 
 FIELD_NAMES = ("user_id", "time_text", "event")
@@ -63,11 +63,15 @@ def with_validation(df: DataFrame, text: str = "value", strict: bool = False) ->
     """Split and parse the payload text and add ``time`` and ``error``.
 
     ``time`` is the lenient parse of the second field (the strict one when ``strict``).
-    Columns added: ``user_id``, ``time_text``, ``event``, ``time``, ``error``.
+    Columns added: ``user_id``, ``time_text``, ``event``, ``time_fields`` (the numbers of
+    the time text), ``time``, ``error``.
     """
-    parse = parse_timestamp_strict if strict else parse_timestamp_lenient
-    staged = parse_delimited(df, text).withColumn("time", parse(F.col("time_text")))
-    return staged.withColumn(
+    split = parse_delimited(df, text).withColumn("time_fields", time_fields("time_text"))
+    fields = F.col("time_fields")
+    parsed = split.withColumn(
+        "time", strict_from_fields("time_text", fields) if strict else lenient_from_fields(fields)
+    )
+    return parsed.withColumn(
         "error", first_error(F.col(text), F.col("_fields"), F.col("time"), F.col("user_id"))
     ).drop("_fields")
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from eventkeep.functions.text import add_suffix
 from eventkeep.functions.timestamps import (
-    parse_timestamp_lenient,
-    parse_timestamp_strict,
+    form_from_fields,
+    lenient_from_fields,
     seconds_between,
-    timestamp_form,
+    strict_from_fields,
     utc_truncate,
 )
 from eventkeep.operators.keyed import last_write_wins
@@ -43,11 +43,9 @@ def delimited_fields(envelopes: DataFrame) -> DataFrame:
 
 def parsed_times(envelopes: DataFrame, strict: bool) -> DataFrame:
     """Time text and its parse per message with a time field: partition, offset, time_text, time."""
-    parse = parse_timestamp_strict if strict else parse_timestamp_lenient
     fields = parsed_messages(envelopes).where(F.col("time_text").isNotNull())
-    return one_per_offset(
-        fields.select("partition", "offset", "time_text", parse(F.col("time_text")).alias("time"))
-    )
+    parse = strict_from_fields("time_text", F.col("time_fields")) if strict else lenient_from_fields(F.col("time_fields"))
+    return one_per_offset(fields.select("partition", "offset", "time_text", parse.alias("time")))
 
 
 def validation(envelopes: DataFrame, mode: str = "tag") -> DataFrame:
@@ -158,9 +156,8 @@ def hot_keys(envelopes: DataFrame, min_share: float = HOT_KEY_SHARE) -> DataFram
 
 def time_forms(envelopes: DataFrame) -> DataFrame:
     """Messages per partition and time text form: space, T, lenient, invalid or missing."""
-    forms = one_per_offset(
-        parsed_messages(envelopes).select("partition", "offset", timestamp_form("time_text").alias("form"))
-    )
+    form = form_from_fields("time_text", F.col("time_fields"))
+    forms = one_per_offset(parsed_messages(envelopes).select("partition", "offset", form.alias("form")))
     return forms.groupBy("partition", "form").agg(F.count(F.lit(1)).alias("messages"))
 
 

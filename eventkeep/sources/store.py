@@ -53,6 +53,11 @@ def upsert(events: DataFrame, table: str, batch_id: int) -> None:
     append_versions(versioned_rows(events, batch_id), table)
 
 
+def upsert_versions(events: DataFrame, table: str) -> None:
+    """Upsert events that carry their own ``batch_id`` (one or several batches)."""
+    append_versions(versioned_rows(events), table)
+
+
 def current_rows(versioned: DataFrame, keep_version: bool = False) -> DataFrame:
     """One row per (user_id, time) of a versioned table: the latest version wins."""
     return last_write_wins(versioned, KEY_COLUMNS, VERSION_COLUMNS, keep_version=keep_version)

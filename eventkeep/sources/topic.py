@@ -25,7 +25,7 @@ class Topic:
     Parquet file or folder of envelopes. ``options`` pass through to the reader.
     """
 
-    name: str
+    name: str  # one topic, or several separated by commas
     servers: str | None = None
     archive: str | None = None
     options: dict[str, str] = field(default_factory=dict)
@@ -68,11 +68,14 @@ def read_topic(spark: SparkSession, topic: Topic, stream: bool = False, starting
         df = reader.format("kafka").options(**kafka_options(topic, starting)).load()
         return df.select(*ENVELOPE.names)
     reader, path = _archive_reader(spark, topic, stream)
-    return reader.parquet(path).where(F.col("topic") == F.lit(topic.name))
+    names = [n.strip() for n in topic.name.split(",")]
+    return reader.parquet(path).where(F.col("topic").isin(names))
 
 
 def publish(messages: DataFrame, topic: Topic, partitions: int = 16) -> None:
-    """Append messages (``value`` bytes and optional ``key`` bytes) to the topic.
+    """Append messages (``value`` bytes, optional ``key`` bytes) to the topic.
+
+    A ``topic`` column, when present, overrides ``topic.name`` per message.
 
     On a broker this is Spark's Kafka sink. Offline, envelopes are appended to the archive
     folder: keyed messages go to partition ``pmod(hash(key), partitions)`` and unkeyed ones
@@ -81,7 +84,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 16) -> None:
     """
     has_key = "key" in messages.columns
     if topic.servers is not None:
-        cols = ["key", "value"] if has_key else ["value"]
+        cols = (["key"] if has_key else []) + ["value"] + (["topic"] if "topic" in messages.columns else [])
         (
             messages.select(*cols)
             .write.format("kafka")
@@ -105,7 +108,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 16) -> None:
     envelopes = messages.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.lit(topic.name).alias("topic"),
+        (F.col("topic") if "topic" in messages.columns else F.lit(topic.name)).alias("topic"),
         partition.cast("int").alias("partition"),
         (F.lit(start + 1) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
