@@ -19,11 +19,12 @@ from eventkeep.functions.timestamps import (
     strict_from_fields,
     utc_truncate,
 )
-from eventkeep.operators.keyed import last_write_wins
+from eventkeep.operators.keyed import clustered_layout, last_write_wins, position_desc
 from eventkeep.operators.messages import one_per_offset, parsed_messages, valid_events
 from eventkeep.operators.records import conform, decode_envelope, validate
 from eventkeep.plans import inputs
 from eventkeep.plans.defaults import HOT_KEY_SHARE, LATE_THRESHOLD_SECONDS
+from eventkeep.workspace import run_dir
 
 
 # ---------------------------------------------------------------- parsing stages
@@ -287,3 +288,12 @@ def approx_distinct_users_hourly(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_lateness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_percentiles(inputs.envelopes(spark, data_dir))
+
+
+def clustered_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest row per key with each row's position in its user, written clustered by user
+    (newest first) under the run folder and read back."""
+    latest = latest_per_key(inputs.envelopes(spark, data_dir)).select("user_id", "time", "event")
+    path = run_dir(spark, "clustered") + "/events"
+    clustered_layout(position_desc(latest), "user_id", "time").write.parquet(path)
+    return spark.read.parquet(path)
