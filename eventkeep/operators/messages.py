@@ -8,8 +8,6 @@ copies carries only the columns a report needs, never the raw payloads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +40,14 @@ def valid_events(envelopes: DataFrame, topic: str | None = None) -> DataFrame:
     )
 
 
-def one_per_offset(df: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
-    """One row per message: drops archive copies that share (partition, offset).
+def one_per_offset(df: DataFrame) -> DataFrame:
+    """One row per message: drops archive copies.
 
-    Copies are identical, so the row kept does not matter. Project and filter before
-    calling this so the exchange moves as little as possible.
+    Copies of a message are identical rows, so every column derived from a message is the
+    same in all its copies and a plain ``distinct`` keeps one row per (partition, offset).
+    It plans as a hash aggregate on those columns, combined map-side, where de-duplicating
+    on the key alone would need a sort-based ``first`` of every other column. ``df`` must
+    hold only columns derived from the message (and its key columns). Project and filter
+    before calling this so the exchange moves as little as possible.
     """
-    return df.dropDuplicates(list(key))
+    return df.distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventkeep.functions.text import decode_utf8, payload_fields
-from eventkeep.functions.timestamps import lenient_from_fields, strict_from_fields, time_fields
+from eventkeep.functions.timestamps import LENIENT_PATTERN, lenient_from_fields, strict_from_fields, time_fields
 from eventkeep.schema import DELIMITER, EVENT
 
 FIELD_NAMES = ("user_id", "time_text", "event")
@@ -45,16 +45,16 @@ def parse_delimited(
     return df.withColumns(added)
 
 
-def first_error(text: Column, fields: Column, time: Column, user_id: Column) -> Column:
+def first_error(text: Column, fields: Column, time_ok: Column, user_id: Column) -> Column:
     """The first record rule a message breaks, or null when it is valid.
 
     Rules, in order: the payload is present; it has at least three fields; the time text
-    parses; the user id is not empty.
+    parses (``time_ok``); the user id is not empty.
     """
     return (
         F.when(text.isNull(), F.lit("null_payload"))
         .when(fields < 3, F.lit("missing_field"))
-        .when(time.isNull(), F.lit("bad_timestamp"))
+        .when(~F.coalesce(time_ok, F.lit(False)), F.lit("bad_timestamp"))
         .when(user_id == "", F.lit("empty_key"))
     )
 
@@ -71,8 +71,12 @@ def with_validation(df: DataFrame, text: str = "value", strict: bool = False) ->
     parsed = split.withColumn(
         "time", strict_from_fields("time_text", fields) if strict else lenient_from_fields(fields)
     )
+    # The lenient parse succeeds exactly when its pattern matches, so validity needs one
+    # regular-expression test. Filters on ``error`` are pushed into the scan, and this
+    # keeps them from re-evaluating the whole timestamp computation there.
+    time_ok = F.col("time").isNotNull() if strict else F.col("time_text").rlike(LENIENT_PATTERN)
     return parsed.withColumn(
-        "error", first_error(F.col(text), F.col("_fields"), F.col("time"), F.col("user_id"))
+        "error", first_error(F.col(text), F.col("_fields"), time_ok, F.col("user_id"))
     ).drop("_fields")
 
 

@@ -167,9 +167,7 @@ def partition_profile(envelopes: DataFrame) -> DataFrame:
 
     The share divides by a window over the per-partition rows, which are few.
     """
-    msgs = envelopes.select("topic", "partition", "offset", "key", "timestamp").dropDuplicates(
-        ["topic", "partition", "offset"]
-    )
+    msgs = envelopes.select("topic", "partition", "offset", "key", "timestamp").distinct()
     per_partition = msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("key").alias("keyed"),
