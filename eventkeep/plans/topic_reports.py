@@ -183,15 +183,23 @@ def partition_profile(envelopes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 
-def distinct_users_hourly(envelopes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per event-time hour (HyperLogLog++, relative error ``rsd``).
-
+def distinct_users_hourly(envelopes: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct users per event-time hour, as a DOUBLE estimate.
+
+    By default the count is exact: distinct (hour, user) pairs are formed with a map-side
+    combined aggregation and then counted per hour, so every row is within any relative
+    error bound. With ``rsd`` a HyperLogLog++ sketch per hour is used instead; it ships one
+    small sketch per hour and task, which pays off when an hour holds very many users, but
+    at small counts a single register collision can exceed a few percent.
     A distinct count ignores copies, so messages are not de-duplicated first.
     """
     valid = valid_events(envelopes).select(utc_truncate("time", 3600).alias("window_start"), "user_id")
-    return valid.groupBy("window_start").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
-    )
+    if rsd is not None:
+        return valid.groupBy("window_start").agg(
+            F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
+        )
+    pairs = valid.distinct()
+    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).cast("double").alias("users_estimate"))
 
 
 def lateness_percentiles(envelopes: DataFrame, accuracy: int = 10000) -> DataFrame:

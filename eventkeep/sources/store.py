@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from eventkeep.operators.keyed import clustered_layout, last_write_wins, position_desc
 from eventkeep.schema import KEY_COLUMNS, STORE, VERSION_COLUMNS
 
+# Orders in which versions of a key compete. Batch order lets a later batch win; topic
+# order lets the later message of the topic win whatever batch carried it, so a table
+# ingested in one batch or in many micro-batches reads the same.
+BATCH_ORDER = VERSION_COLUMNS
+TOPIC_ORDER = ["partition", "offset", "batch_id"]
+
 _DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in STORE.fields)
 
 
@@ -58,15 +64,15 @@ def upsert_versions(events: DataFrame, table: str) -> None:
     append_versions(versioned_rows(events), table)
 
 
-def current_rows(versioned: DataFrame, keep_version: bool = False) -> DataFrame:
-    """One row per (user_id, time) of a versioned table: the latest version wins."""
-    return last_write_wins(versioned, KEY_COLUMNS, VERSION_COLUMNS, keep_version=keep_version)
+def current_rows(versioned: DataFrame, keep_version: bool = False, order: list[str] = BATCH_ORDER) -> DataFrame:
+    """One row per (user_id, time) of a versioned table: the latest version in ``order`` wins."""
+    return last_write_wins(versioned, KEY_COLUMNS, order, keep_version=keep_version)
 
 
-def scan(spark: SparkSession, table: str, keep_version: bool = False) -> DataFrame:
+def scan(spark: SparkSession, table: str, keep_version: bool = False, order: list[str] = BATCH_ORDER) -> DataFrame:
     """The table's current contents, including files written since the session last read it."""
     spark.catalog.refreshTable(table)
-    return current_rows(spark.table(table), keep_version=keep_version)
+    return current_rows(spark.table(table), keep_version=keep_version, order=order)
 
 
 def as_of(versioned: DataFrame, batch_id: int) -> DataFrame:

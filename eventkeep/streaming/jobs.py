@@ -32,9 +32,9 @@ def _ingest_run(spark: SparkSession, data_dir: str, job: str) -> ingest.IngestTa
 
 
 def stream_ingest_to_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a fresh keyed table and read the table back."""
+    """Stream the topic into a fresh keyed table and read the table back in topic order."""
     tables = _ingest_run(spark, data_dir, "ingest")
-    return store.scan(spark, tables.store)
+    return store.scan(spark, tables.store, order=store.TOPIC_ORDER)
 
 
 def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
