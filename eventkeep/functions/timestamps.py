@@ -57,12 +57,21 @@ def _epoch_seconds(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: C
     )
 
 
-def lenient_from_fields(fields: Column) -> Column:
-    """The lenient timestamp from :func:`time_fields`, or null when there are none."""
+def _lenient(fields: Column) -> Column:
     y, mo, d, h, mi, s = _fields(fields)
     return F.when(y.isNotNull(), F.timestamp_seconds(_epoch_seconds(y, mo, d, h, mi, s)))
 
 
+def lenient_from_fields(fields: Column) -> Column:
+    """The lenient timestamp from :func:`time_fields`, or null when there are none.
+
+    The fields are bound once through a one-element ``transform``: when the optimizer
+    inlines this expression (for example into a filter pushed to the scan), the regular
+    expression behind ``fields`` still runs once per row rather than once per field.
+    """
+    return F.transform(F.array(fields), _lenient)[0]
+
+
 def strict_from_fields(text: str | Column, fields: Column) -> Column:
     """The strict timestamp from the text and its :func:`time_fields`, or null."""
     t = _col(text)
