@@ -18,8 +18,8 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are copies when they are identical without white space. The longest original text
-    of a group stays, then the smallest id. ``content_hash`` finds the groups; the texts of a
-    repeated hash are then compared byte for byte, so a collision never joins two texts.
+    of a group stays, then the smallest id. ``content_hash`` finds the groups; the texts
+    under a hash are then compared byte for byte, so a collision never joins two texts.
 
     Null texts count as empty. Rows that share id and text are marked alike; a row without an
     id stays only when no copy with an id is as long. An empty table gives an empty result.
@@ -27,9 +27,8 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
     normal = id_and_text(docs).select("doc_id", F.length("text").alias("chars"), without_whitespace(F.col("text")).alias("normal"))
     hashed = normal.withColumn("hash", content_hash(F.col("normal")))
     digests = stored(hashed.select("doc_id", "chars", "hash", F.sha2("normal", 256).alias("text_sha256")), "digests")
-    repeated = digests.groupBy("hash").count().where("count > 1").select("hash")
     # Whole texts are grouping keys here: copies collapse before the shuffle.
-    texts = hashed.join(repeated, "hash", "left_semi").groupBy("hash", "normal").agg(F.min("doc_id").alias("variant"))
+    texts = hashed.groupBy("hash", "normal").agg(F.min("doc_id").alias("variant"))
     clashing = stored(texts.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1").select("hash"), "clashes")
     if clashing.isEmpty():
         members = digests.withColumn("variant", F.lit(None).cast("long"))
