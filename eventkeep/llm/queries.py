@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm import bpe, exact_dedup, packing, simhash
+from eventkeep.llm import bpe, exact_dedup, packing, pii, simhash
 from eventkeep.llm.tables import documents
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 WINDOW_TOKENS = 4096
 END_ID = 2
+#: Settings that name the secret of the pseudonyms; set it to keep them unreadable.
+KEY_SETTING = "eventkeep.pseudonym.key"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -51,3 +53,12 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(KEY_SETTING, "documents")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    marked = pii.pseudonymise(documents(spark, data_dir), pseudonym_key(spark))
+    return marked.select("doc_id", "text", "n_pseudonyms")
