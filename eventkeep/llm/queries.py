@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm import bpe, exact_dedup, packing, pii, simhash
-from eventkeep.llm.tables import documents
+from eventkeep.llm import bpe, exact_dedup, packing, pii, quality, simhash, toxicity
+from eventkeep.llm.tables import documents, training_split
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -62,3 +62,34 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = pii.pseudonymise(documents(spark, data_dir), pseudonym_key(spark))
     return marked.select("doc_id", "text", "n_pseudonyms")
+
+
+#: Labels of one document in five are never learned from, to measure accuracy on.
+LABEL_FOLDS = 5
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Labels to learn from: ``(doc_id, label)``, without the held-out fold."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~training_split(F.col("doc_id"), LABEL_FOLDS, 0))
+    return labels.where(F.col(name).isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(name).alias("label"))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    held_out = training_split(F.col("doc_id"), LABEL_FOLDS, 0)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document; the class prior is the share of toxic labels among those learned from."""
+    docs, labels = documents(spark, data_dir), _labels(spark, data_dir, "toxic")
+    share = labels.agg(F.avg("label")).first()[0] or 0.0
+    weights = toxicity.train(docs, labels.where("label = 1"), min(max(share, 1e-4), 0.5))
+    return _predictions(toxicity.score(docs, weights), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = documents(spark, data_dir)
+    vectors = quality.word_vectors(docs)
+    network = quality.train(docs, _labels(spark, data_dir, "quality"), vectors)
+    return _predictions(quality.score(docs, vectors, network), GOOD_FROM)
