@@ -12,11 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm import bpe, exact_dedup, packing, pii, quality, simhash, toxicity
+from eventkeep.llm import bpe, exact_dedup, packing, passages, pii, quality, simhash, toxicity, vectors
 from eventkeep.llm.tables import documents, training_split
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+PASSAGE_WORDS = 50
+COSINE = 0.95
 WINDOW_TOKENS = 4096
 END_ID = 2
 #: Settings that name the secret of the pseudonyms; set it to keep them unreadable.
@@ -93,3 +95,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = quality.word_vectors(docs)
     network = quality.train(docs, _labels(spark, data_dir, "quality"), vectors)
     return _predictions(quality.score(docs, vectors, network), GOOD_FROM)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = passages.remove_repeats(documents(spark, data_dir), PASSAGE_WORDS)
+    kept = F.coalesce(F.sha2("kept_text", 256), "words_hash")
+    return found.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vectors.find_similar(spark.read.parquet(f"{data_dir}/embeddings.parquet"), COSINE)
