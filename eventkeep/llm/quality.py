@@ -18,11 +18,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.llm.tables import id_and_text, slices, stored
+from eventkeep.llm.tables import id_and_text, slices, stored, text_or_empty
 
 #: Bound of the labelled sample that the network is fitted on.
 MAX_LABELLED = 20000
@@ -183,14 +184,19 @@ def train(docs: DataFrame, labels: DataFrame, vectors: np.ndarray) -> Network |
 
 def score(docs: DataFrame, vectors: np.ndarray, network: Network | float) -> DataFrame:
     """``(doc_id, score)``: the probability that each whole text is good. Null texts count as empty."""
+    return with_score(id_and_text(docs), vectors, network, "score").select("doc_id", "score")
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def with_score(docs: DataFrame, vectors: np.ndarray, network: Network | float, name: str) -> DataFrame:
+    """``docs`` with every row's score in a new column, so that no join by id is needed."""
+
+    @F.pandas_udf("double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = TokenIds()
-        for doc_ids, texts in slices(batches):
+        for texts in batches:
             if isinstance(network, float):
-                found = np.full(len(texts), network)
+                yield pd.Series(np.full(len(texts), network))
             else:
-                found = network.probabilities(np.array([pooled(t, ids, vectors) for t in texts]))
-            yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "score": found})
+                yield pd.Series(network.probabilities(np.array([pooled(t.encode(), ids, vectors) for t in texts])))
 
-    return id_and_text(docs).mapInArrow(scored, "doc_id long, score double")
+    return docs.withColumn(name, scored(text_or_empty()))

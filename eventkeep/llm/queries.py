@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm import bpe, exact_dedup, packing, passages, pii, quality, simhash, toxicity, vectors
-from eventkeep.llm.tables import documents, training_split
+from eventkeep.llm import bpe, exact_dedup, katz, packing, passages, pii, quality, simhash, toxicity, vectors
+from eventkeep.llm.tables import documents, id_and_text, training_split
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -71,7 +71,7 @@ LABEL_FOLDS = 5
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 
 
-def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def learned_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Labels to learn from: ``(doc_id, label)``, without the held-out fold."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~training_split(F.col("doc_id"), LABEL_FOLDS, 0))
     return labels.where(F.col(name).isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col(name).alias("label"))
@@ -84,7 +84,7 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; the class prior is the share of toxic labels among those learned from."""
-    docs, labels = documents(spark, data_dir), _labels(spark, data_dir, "toxic")
+    docs, labels = documents(spark, data_dir), learned_labels(spark, data_dir, "toxic")
     share = labels.agg(F.avg("label")).first()[0] or 0.0
     weights = toxicity.train(docs, labels.where("label = 1"), min(max(share, 1e-4), 0.5))
     return _predictions(toxicity.score(docs, weights), TOXIC_FROM)
@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     vectors = quality.word_vectors(docs)
-    network = quality.train(docs, _labels(spark, data_dir, "quality"), vectors)
+    network = quality.train(docs, learned_labels(spark, data_dir, "quality"), vectors)
     return _predictions(quality.score(docs, vectors, network), GOOD_FROM)
 
 
@@ -105,3 +105,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.find_similar(spark.read.parquet(f"{data_dir}/embeddings.parquet"), COSINE)
+
+
+#: Language models learn from all documents but one in seven.
+MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = documents(spark, data_dir)
+    held_out = training_split(F.col("doc_id"), MODEL_FOLDS, MODEL_HELD_OUT)
+    model = katz.train(id_and_text(docs).where(~held_out))
+    return katz.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

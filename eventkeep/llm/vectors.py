@@ -22,7 +22,7 @@ from eventkeep.llm.components import connected_components
 from eventkeep.llm.tables import stored
 
 #: Filters per vector on average; at a cosine of 0.95 about half of them are shared.
-FILTERS_PER_VECTOR = 40
+FILTERS_PER_VECTOR = 64
 #: Unrelated vectors expected in a filter.
 VECTORS_PER_FILTER = 64
 #: Vectors of one filter that a task compares at once; fuller filters are split into blocks.
