@@ -11,8 +11,8 @@ together have the probability that Good-Turing leaves for them.
 
 The logarithm of a token's probability is evaluated by recursion: the shorter history's value,
 plus the history's backoff weight, plus a gain if the pair was seen. The first two are looked up
-in the dictionary where the text is read. Only the gains and the rare words' counts, which grow
-with the corpus, are joined, as sums over documents of occurrences times a value per key.
+in the dictionary where the text is read, and so are the gains of the most frequent pairs. The
+other gains and the rare words' counts, which grow with the corpus, are joined, as sums over documents of occurrences times a value per key.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +74,25 @@ def _times(counts: DataFrame) -> dict[int, int]:
 
 @dataclass
 class Dictionary:
-    """Frequent words and, by id, their logarithmic probability, backoff weight and baseline."""
+    """Frequent words and, by id, their logarithmic probability, backoff weight and baseline.
+
+    ``pairs`` holds the keys of frequent pairs in order, and ``gains`` what each adds.
+    """
 
     ids: dict[bytes, int]
     log_p: np.ndarray
     backoff: np.ndarray
     base: np.ndarray
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    gains: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def gained(self, keys: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray]:
+        """What the frequent ones of ``keys`` add to a text's score, and which ones are not frequent."""
+        if not len(self.pairs):
+            return 0.0, np.ones(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        found = self.pairs[at] == keys
+        return float(self.gains[at[found]] @ times[found]), ~found
 
     def of(self, words: list[bytes]) -> np.ndarray:
         """Ids of a text's tokens, with the end of a text before and after them."""
@@ -187,7 +200,12 @@ def train(texts: DataFrame) -> Model | None:
     history = F.broadcast(spark.createDataFrame(pa.table({"first": np.arange(size), "scale": scale, "backoff": dictionary.backoff})))
     gain = F.log10(F.col("mass") * F.col("scale")) - F.col("backoff") - F.log10("lower")
     zero = F.lit(0.0)
-    of_pairs = after.join(history, "first").select("key", zero.alias("tokens"), zero.alias("known"), zero.alias("base"), gain.alias("score"))
+    gains = after.join(history, "first").select("key", "count", gain.alias("score"))
+    # Few pairs can be this frequent: no more than the dictionary has words.
+    often = F.col("count") > total / _MAX_WORDS if total > _MAX_WORDS else F.lit(False)
+    frequent_pairs = gains.where(often).select("key", "score").toArrow().sort_by("key")
+    dictionary.pairs, dictionary.gains = (frequent_pairs.column(i).to_numpy() for i in range(2))
+    of_pairs = gains.where(~often).select("key", zero.alias("tokens"), zero.alias("known"), zero.alias("base"), "score")
     of_words = words.where(~is_frequent).select(
         F.xxhash64("word").bitwiseOR(F.lit(_SIGN)).alias("key"),
         zero.alias("tokens"),
@@ -228,7 +246,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) | 1 << 63 for w in rare), np.uint64, len(rare))
                 known = len(words) + 1 - sum(rare.values())
                 lower = dictionary.log_p[ids[1:]].sum() + dictionary.backoff[ids[:-1]].sum()
-                sums = [len(words) + 1, known, dictionary.base[ids[1:]].sum(), lower]
+                gained, others = dictionary.gained(pairs, times)
+                pairs, times = pairs[others], times[others]
+                sums = [len(words) + 1, known, dictionary.base[ids[1:]].sum(), lower + gained]
                 reserved = np.arange(len(_SUMS)) * _SPREAD + (doc_ids[at] or 0) % _SPREAD
                 keys += [pairs, hashes.view(np.int64), reserved]
                 amounts += [times, np.fromiter(rare.values(), np.int64, len(rare)), np.array(sums)]

@@ -115,6 +115,9 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     held_out = training_split(F.col("doc_id"), MODEL_FOLDS, MODEL_HELD_OUT)
     model = katz.train(id_and_text(docs).where(~held_out))
+    if model is None:  # no text to learn from
+        unknown = "bigint n_tokens, bigint n_known, bigint train_tokens, double base_score, double score".split(", ")
+        return docs.select("doc_id", held_out.alias("held_out"), *(F.lit(None).cast(t).alias(n) for t, n in map(str.split, unknown)))
     return katz.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
