@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from eventkeep.llm.tables import id_and_text, slices
 
 _WHITE = b" \t\n\x0b\x0c\r"
 #: Fragments whose ids a Python worker remembers, in each of two generations.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -74,14 +75,38 @@ class FragmentEncoder:
         unseen = {f for fragments, ids in zip(texts, found) for f, i in zip(fragments, ids) if i is None}
         recent.update((f, older[f]) for f in unseen & older.keys())
         new = list(unseen - older.keys())
-        encoded = self._tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-        recent.update((f, np.array(e.ids, "<u4").tobytes()) for f, e in zip(new, encoded))
+        recent.update(zip(new, self._encode_new([f.decode() for f in new])))
         return [
             b"".join([recent[f] if i is None else i for f, i in zip(fragments, ids)])
             for fragments, ids in zip(texts, found)
         ]
 
 
+    def _encode_new(self, fragments: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+
+class WordEncoder(FragmentEncoder):
+    """For tokenizers that drop white space: new words are encoded as one text and told apart by place."""
+
+    def _encode_new(self, fragments: list[str]) -> list[bytes]:
+        if not fragments:
+            return []
+        found = self._tokenizer.encode(" ".join(fragments), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = np.cumsum([len(f) + 1 for f in fragments])
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+        cuts = np.searchsorted(starts, ends).tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
+
+
+@lru_cache(maxsize=1)
+def encoder(kind: type[FragmentEncoder], tokenizer_json: str) -> FragmentEncoder:
+    """This Python worker's encoder, kept from task to task with what it remembers."""
+    return kind(tokenizer_json)
+
+
 def decode(ids: bytes, tokens: list[bytes]) -> str:
     """The text of ids; bytes that are no valid UTF-8 become U+FFFD."""
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -96,9 +121,9 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_bytes(tokenizer_json)
-        pattern, encoder = cut_pattern(tokens), FragmentEncoder(tokenizer_json)
+        pattern, fragments = cut_pattern(tokens), encoder(FragmentEncoder, tokenizer_json)
         for doc_ids, texts in slices(batches):
-            ids = encoder.encode([pattern.findall(t) for t in texts])
+            ids = fragments.encode([pattern.findall(t) for t in texts])
             columns = {
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "ids": pa.array(ids, pa.binary()),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from eventkeep.llm.bpe import FragmentEncoder
+from eventkeep.llm.bpe import WordEncoder, encoder
 from eventkeep.llm.tables import id_and_text, slices
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -67,18 +67,18 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     document), ``sequence_id`` and ``offset``. Packing stays inside each partition of the input,
     so nothing is shuffled; a retried task numbers its sequences as before.
 
-    ``tokenizer_json`` must drop white space, so that words are encoded alone. Null and blank
+    ``tokenizer_json`` must drop white space and case, so that words are encoded alone. Null and blank
     texts are one piece holding ``end_id``. Repeated rows are packed once each.
     """
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(tokenizer_json)
+        words = encoder(WordEncoder, tokenizer_json)
         sequence = count(TaskContext.get().partitionId() * _STRIDE)
         waiting: list[tuple] = []
         for doc_ids, texts in slices(batches):
             full = []
-            for doc_id, ids in zip(doc_ids, encoder.encode([t.split() for t in texts])):
+            for doc_id, ids in zip(doc_ids, words.encode([_words(t) for t in texts])):
                 ids += end
                 total = len(ids) // _ID_BYTES
                 for start in range(0, total, capacity):
@@ -96,6 +96,11 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     return id_and_text(docs).mapInArrow(packed, SCHEMA)
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Words in lower case, as the tokenizer reads them, unless a special token may stand among them."""
+    return (text if b"<|" in text else text.lower()).split()
+
+
 def _windows(pieces: list[tuple], capacity: int, sequence: Iterator[int]) -> pa.RecordBatch:
     rows = []
     for members in pack([piece[2] for piece in pieces], capacity):
