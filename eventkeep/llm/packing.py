@@ -56,7 +56,8 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
         packed = differencing(lengths, windows)
         if not packed or -packed[0][0] <= capacity:
             return [members for _, members in packed]
-        windows += 1
+        # Half of what the excess asks for, so that the count is not overshot.
+        windows += max(1, windows * (-packed[0][0] - capacity) // (2 * capacity))
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 4096) -> DataFrame:
