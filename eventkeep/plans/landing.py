@@ -46,7 +46,8 @@ def file_hygiene(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("landings")
     )
     distinct = lines.dropDuplicates(LINE_KEY)
-    clean = cleaned(F.col("line"), F.col("line_number"))
+    # Joined files can carry a mark in front of any line, so every line is read as a first one here.
+    clean = cleaned(F.col("line"), F.lit(1))
     stats = distinct.groupBy("file_path").agg(
         F.count_distinct("line_number").alias("lines"),
         F.count(F.when(is_blank(clean), 1)).alias("blank_lines"),

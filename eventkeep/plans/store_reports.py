@@ -196,3 +196,31 @@ def first_seen_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_current(current_rows(inputs.event_store(spark, data_dir)))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of each user's current events, separated by more than ``gap`` of inactivity."""
+    current = current_rows(inputs.event_store(spark, data_dir)).select("user_id", "time", "event")
+    by_time = Window.partitionBy("user_id").orderBy("time")
+    starts = F.col("time") > F.lag("time").over(by_time) + F.expr(f"INTERVAL {gap}")
+    numbered = current.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int"))
+    numbered = numbered.withColumn("session", F.sum("starts").over(by_time))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("time").alias("session_start"),
+        F.max("time").alias("session_end"),
+        F.count("*").alias("events"),
+        F.min_by("event", "time").alias("first_event"),
+        F.max_by("event", "time").alias("last_event"),
+    ).drop("session")
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each weekly cohort (the week of their first event) active in later weeks."""
+    current = current_rows(inputs.event_store(spark, data_dir))
+    monday = F.date_sub(utc_date("time"), F.weekday(utc_date("time")))
+    weeks = current.select("user_id", monday.alias("week")).distinct()
+    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    active = weeks.join(cohorts, "user_id").groupBy("cohort_week", since).agg(F.count("*").alias("active_users"))
+    return active.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "active_users", "cohort_users")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkeep.functions.text import add_suffix
+from eventkeep.functions.text import add_suffix, decode_utf8
 from eventkeep.functions.timestamps import (
     form_from_fields,
     lenient_from_fields,
@@ -303,3 +303,13 @@ def clustered_order(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "clustered") + "/events"
     clustered_layout(position_desc(latest), "user_id", "time").write.parquet(path)
     return spark.read.parquet(path)
+
+
+def quarantine_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid messages per sender and error: the key names the sender, or else the payload."""
+    invalid = parsed_messages(inputs.envelopes(spark, data_dir)).where(F.col("error").isNotNull())
+    key = decode_utf8("key")
+    named = F.when(F.col("time_text").isNotNull() & (F.col("user_id") != ""), F.col("user_id"))
+    sender = F.when(key.isNotNull() & (key != ""), key).otherwise(named)
+    messages = one_per_offset(invalid.select("partition", "offset", sender.alias("user_id"), "error"))
+    return messages.groupBy("user_id", "error").agg(F.count("*").alias("messages"))

@@ -20,16 +20,6 @@ def connector_options(keyspace: str, table: str, host: str | None = None) -> dic
     return opts
 
 
-# Statements that prepare the keyspace and table, as the store expects them.
-def table_ddl(keyspace: str, table: str) -> list[str]:
-    return [
-        f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH REPLICATION = "
-        "{ 'class' : 'SimpleStrategy', 'replication_factor' : 1 }",
-        f"CREATE TABLE IF NOT EXISTS {keyspace}.{table} (user_id text, time timestamp, event text, "
-        "PRIMARY KEY ((user_id), time)) WITH CLUSTERING ORDER BY (time DESC)",
-    ]
-
-
 def export(rows: DataFrame, keyspace: str, table: str, host: str | None = None) -> None:
     """Append ``(user_id, time, event)`` rows to the store through its connector."""
     (

@@ -7,12 +7,13 @@ columns, so everything downstream is shared.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
+from pyspark.sql.types import StructType
 
 from eventkeep.schema import ENVELOPE
 
@@ -45,10 +46,27 @@ def kafka_options(topic: Topic, starting: str = "earliest") -> dict[str, str]:
     }
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, on whatever file system it lies."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(where) and files.getFileStatus(where).isFile()
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet folder, or None if there is none yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _archive_reader(spark: SparkSession, topic: Topic, stream: bool):
     reader = (spark.readStream if stream else spark.read).schema(ENVELOPE).options(**topic.options)
     path = topic.archive or ""
-    if stream and path.endswith(".parquet") and not os.path.isdir(path):
+    if stream and _is_file(spark, path):
         # A file source watches folders; a single archived file is read through a glob
         # filter on its folder.
         folder, name = path.rsplit("/", 1)
@@ -79,8 +97,7 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 16) -> None:
 
     On a broker this is Spark's Kafka sink. Offline, envelopes are appended to the archive
     folder: keyed messages go to partition ``pmod(hash(key), partitions)`` and unkeyed ones
-    are spread by a random partition; offsets continue after the archive's greatest offset
-    and increase in write order within each task (unique, not necessarily consecutive).
+    take turns; in each topic and partition, offsets follow the archive's last one without gaps.
     """
     has_key = "key" in messages.columns
     if topic.servers is not None:
@@ -96,22 +113,30 @@ def publish(messages: DataFrame, topic: Topic, partitions: int = 16) -> None:
         return
     spark = messages.sparkSession
     path = topic.archive or ""
-    try:
-        last = spark.read.schema(ENVELOPE).parquet(path).agg(F.max("offset")).first()[0]
-    except AnalysisException:
-        last = None  # no archive yet
-    start = -1 if last is None else int(last)
     key = F.col("key") if has_key else F.lit(None).cast("binary")
-    partition = F.when(key.isNotNull(), F.pmod(F.hash(key), F.lit(partitions))).otherwise(
-        F.floor(F.rand() * partitions)
-    )
-    envelopes = messages.select(
+    order = F.monotonically_increasing_id()
+    partition = F.when(key.isNotNull(), F.pmod(F.hash(key), F.lit(partitions))).otherwise(F.pmod(order, F.lit(partitions)))
+    new = messages.select(
         key.alias("key"),
         F.col("value").cast("binary").alias("value"),
         (F.col("topic") if "topic" in messages.columns else F.lit(topic.name)).alias("topic"),
         partition.cast("int").alias("partition"),
-        (F.lit(start + 1) + F.monotonically_increasing_id()).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(1).alias("timestampType"),
+        order.alias("_order"),
+    )
+    number = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("_order"))
+    archived = read_if_present(spark, path, ENVELOPE)
+    if archived is None:
+        first = F.lit(0)
+    else:
+        # One row per topic partition.
+        ends = archived.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_next"))
+        new = new.join(F.broadcast(ends), ["topic", "partition"], "left")
+        first = F.coalesce("_next", F.lit(0))
+    envelopes = new.withColumns(
+        {
+            "offset": (first + number - 1).cast("long"),
+            "timestamp": F.current_timestamp(),
+            "timestampType": F.lit(1),
+        }
     )
-    envelopes.write.mode("append").parquet(path)
+    envelopes.select(*ENVELOPE.names).write.mode("append").parquet(path)

@@ -7,7 +7,7 @@ variant closes windows instead and drops events that arrive after the watermark.
 
 Archive copies of a message must count once. On a broker every (partition, offset) is
 unique and ``dedupe=False`` skips the work; on an archive, copies are removed with
-streaming state keyed by (partition, offset), which grows with the number of messages.
+streaming state keyed by (topic, partition, offset), which grows with the number of messages.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from eventkeep.streaming.runner import start
 
 
 def distinct_stream(stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per (partition, offset) of a message stream (see module doc)."""
-    return stream.dropDuplicates(["partition", "offset"]) if dedupe else stream
+    """One row per (topic, partition, offset) of a message stream (see module doc)."""
+    return stream.dropDuplicates(["topic", "partition", "offset"]) if dedupe else stream
 
 
 def hourly_event_counts(parsed: DataFrame) -> DataFrame:
@@ -46,13 +46,17 @@ def minute_throughput(parsed: DataFrame) -> DataFrame:
 
 def watermarked_hourly_counts(parsed: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly event-time windows per event, closed by a watermark ``delay`` behind the
-    greatest event time seen; events older than the watermark are dropped.
+    greatest event time seen; events older than the watermark are dropped. Windows still open
+    at the end of the input have no row yet. An event dated after its arrival at the broker
+    counts at its arrival, so that a wrong clock neither loses it nor closes windows early.
 
     Copies are removed with the event time in the de-duplication key, so that state is
     also released by the watermark.
     """
-    valid = parsed.where(F.col("error").isNull()).withWatermark("time", delay)
-    distinct = valid.dropDuplicates(["partition", "offset", "time"])
+    # A sender's clock may run ahead: an event later than its broker time does not move the watermark.
+    timely = F.least("time", "timestamp")
+    valid = parsed.where(F.col("error").isNull()).withColumn("time", timely).withWatermark("time", delay)
+    distinct = valid.dropDuplicates(["topic", "partition", "offset", "time"])
     counts = distinct.groupBy(F.window("time", "1 hour"), "event").agg(F.count(F.lit(1)).alias("messages"))
     return counts.select(
         F.col("window.start").alias("window_start"),

@@ -9,33 +9,29 @@ twice, and no streaming state grows with the topic.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from eventkeep.functions.timestamps import utc_date
 from eventkeep.schema import ENVELOPE
-from eventkeep.sources.topic import Topic, read_topic
+from eventkeep.sources.topic import Topic, read_if_present, read_topic
 from eventkeep.streaming.runner import start
 
-ARCHIVE_KEY = ["partition", "offset"]
+ARCHIVE = StructType([*ENVELOPE.fields, StructField("day", DateType())])
 
-
-def _archived(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None  # nothing archived yet
+ARCHIVE_KEY = ["topic", "partition", "offset"]
 
 
 def archive_batch(batch: DataFrame, path: str) -> None:
     """Append a batch of envelopes to the archive, skipping messages already there."""
     spark = batch.sparkSession
     fresh = batch.withColumn("day", utc_date("timestamp")).dropDuplicates(ARCHIVE_KEY)
-    existing = _archived(spark, path)
+    existing = read_if_present(spark, path, ARCHIVE)
     if existing is not None:
-        days = fresh.select("day").distinct()
-        seen = existing.join(F.broadcast(days), "day", "left_semi").select(*ARCHIVE_KEY, "day")
+        # A batch holds few broker days; as literals they prune the archive's folders.
+        days = [row["day"] for row in fresh.select("day").distinct().collect()]
+        seen = existing.where(F.col("day").isin(days)).select(*ARCHIVE_KEY, "day")
         fresh = fresh.join(seen, [*ARCHIVE_KEY, "day"], "left_anti")
     fresh.write.mode("append").partitionBy("day").parquet(path)
 
@@ -49,9 +45,11 @@ def archive_topic(spark: SparkSession, topic: Topic, path: str, checkpoint: str,
 
 def subscribe(spark: SparkSession, topic: Topic, path: str, checkpoint: str, dedupe: bool = True, trigger: dict | None = None) -> DataFrame:
     """Read the topic as an unbounded table from the earliest offset into a Parquet sink
-    at ``path``; return what the stream delivered, one row per (partition, offset)."""
+    at ``path``; return what the stream delivered, one row per (topic, partition, offset).
+
+    Copies are identical rows and are dropped when the table is read, so the stream keeps no
+    state however long the topic is."""
     stream = read_topic(spark, topic, stream=True)
-    if dedupe:
-        stream = stream.dropDuplicates(ARCHIVE_KEY)
     start(stream, "subscribe_" + topic.name.replace(",", "_"), checkpoint, sink="parquet", path=path, trigger=trigger)
-    return spark.read.schema(ENVELOPE).parquet(path)
+    delivered = spark.read.schema(ENVELOPE).parquet(path)
+    return delivered.distinct() if dedupe else delivered

@@ -40,7 +40,7 @@ def stream_ingest_to_keyed_table(spark: SparkSession, data_dir: str) -> DataFram
 def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest and read back its quarantine table (valid rows went to the store)."""
     tables = _ingest_run(spark, data_dir, "quarantine")
-    return ingest.read_quarantine(spark, tables.quarantine)
+    return ingest.read_quarantine(spark, tables.quarantine).drop("topic")
 
 
 def event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
