@@ -59,9 +59,11 @@ def find_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows with the same id and text, one."""
-    kept = stored(find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id")), "kept")
-    rest = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    if kept.groupBy("kept_id").count().where("count > 1").isEmpty():
-        return rest
-    normal = F.md5(without_whitespace(text_or_empty()))
-    return rest.withColumn("_normal", normal).dropDuplicates(["doc_id", "_normal"]).drop("_normal")
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    kept = stored(kept, "kept")
+    marked = docs.withColumn("_normal", F.sha2(without_whitespace(text_or_empty()), 256))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["_normal"] == kept["kept_text"])
+    rest = marked.join(kept, same, "left_semi")
+    if not kept.groupBy("kept_id", "kept_text").count().where("count > 1").isEmpty():
+        rest = rest.dropDuplicates(["doc_id", "_normal"])
+    return rest.drop("_normal")
