@@ -23,7 +23,7 @@ from eventkeep.llm.tables import id_and_text, slices
 
 _WHITE = b" \t\n\x0b\x0c\r"
 #: Fragments whose ids a Python worker remembers, in each of two generations.
-REMEMBERED = 500_000
+REMEMBERED = 900_000
 
 
 def byte_alphabet() -> dict[str, int]:

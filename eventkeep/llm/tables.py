@@ -43,7 +43,7 @@ def training_split(doc_id: Column, folds: int, held_out: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == held_out, F.lit(False))
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[tuple[list, list[bytes]]]:
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[tuple[list, list[bytes]]]:
     """Ids and UTF-8 texts of ``(doc_id, text)`` batches, in slices of about ``max_bytes`` of text.
 
     A text longer than that is a slice of its own.
