@@ -26,6 +26,8 @@ from eventkeep.llm.components import connected_components
 from eventkeep.llm.tables import id_and_text, slices, stored
 
 HASH_SEED = 42
+#: Fingerprints whose variants one task lists; each has up to 65 of them at a radius of one bit.
+FINGERPRINTS_PER_TASK = 1 << 15
 _BITS = 64
 _STEP = 1 << 16
 
@@ -58,6 +60,12 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return id_and_text(docs).mapInArrow(hashed, "doc_id long, fp long")
 
 
+def _spread(fps: DataFrame) -> DataFrame:
+    """The fingerprints over enough tasks: a few small files of them grow by their variants."""
+    tasks = max(fps.sparkSession.sparkContext.defaultParallelism, fps.count() // FINGERPRINTS_PER_TASK + 1)
+    return fps.repartition(tasks, "fp")
+
+
 def _masks(bits: range, radius: int) -> Column:
     """All values with at most ``radius`` of the given bits set, as one literal array."""
     values = [sum(1 << b for b in chosen) for r in range(radius + 1) for chosen in combinations(bits, r)]
@@ -103,12 +111,12 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     nodes = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("smallest")), "nodes")
-    fps = nodes.select("fp")
+    fps = _spread(nodes.select("fp"))
     links = stored(_ball_links(fps, max_distance // 2).distinct(), "ball_links")
     if max_distance % 2:
         parts = connected_components(links).withColumnsRenamed({"node": "fp", "component": "part"})
         parted = stored(fps.join(parts, "fp", "left").select("fp", F.coalesce("part", "fp").alias("part")), "parts")
-        links = links.unionByName(_half_links(parted, max_distance))
+        links = links.unionByName(_half_links(_spread(parted), max_distance))
     parts = connected_components(links).withColumnsRenamed({"node": "fp", "component": "part"})
     grouped = nodes.join(parts, "fp", "left").withColumn("part", F.coalesce("part", "fp"))
     grouped = stored(grouped, "grouped")
