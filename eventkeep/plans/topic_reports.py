@@ -94,17 +94,15 @@ def invalid_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def redelivered(envelopes: DataFrame) -> DataFrame:
-    """(topic, partition, offset) held more than once, with copies and whether all are equal."""
-    rest = [c for c in envelopes.columns if c not in ("topic", "partition", "offset")]
-    content = F.struct(*[F.col(c) for c in rest])
-    grouped = envelopes.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(content).alias("_lo"),
-        F.max(content).alias("_hi"),
-    )
-    return grouped.where(F.col("copies") > 1).select(
-        "topic", "partition", "offset", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content")
-    )
+    """(topic, partition, offset) held more than once, with copies and whether all are equal.
+
+    Only keys are counted at first; contents are compared for the repeated ones alone.
+    """
+    key = ["topic", "partition", "offset"]
+    repeated = envelopes.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    content = F.struct(*[F.col(c) for c in envelopes.columns if c not in key])
+    compared = envelopes.join(repeated, key).groupBy(*key, "copies").agg(F.min(content).alias("_lo"), F.max(content).alias("_hi"))
+    return compared.select(*key, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content"))
 
 
 def producer_retries(envelopes: DataFrame) -> DataFrame:
