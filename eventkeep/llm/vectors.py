@@ -1,11 +1,14 @@
 """Similar embedding pairs by spherical-cap filters.
 
-A filter is a direction; a vector belongs to every filter it leans towards by more than a
-threshold, and similar vectors share filters. The directions are a product code: the rotated
-vector is cut in two blocks, each block has its own random codewords, and every pair of
-codewords is one direction. Its score is the sum of two block scores, so all exceeding
-directions are listed from two short sorted lists without scoring the others. Vectors meet in
-their common filters, where exact cosines decide.
+A filter is a direction; every vector belongs to the filters that it leans towards most, and
+similar vectors share filters. The directions are a product code: the rotated vector is cut in
+two blocks, each block has its own random codewords, and every pair of codewords is one
+direction. Its score is the sum of two block scores, so the best directions are found from the
+best codewords of each block without scoring the others. Vectors meet in their common filters,
+where exact cosines decide.
+
+Every vector has the same number of filters, however many there are to choose from, so the
+share of links that is found does not fall as the table grows.
 """
 
 from __future__ import annotations
@@ -16,15 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from statistics import NormalDist
 
 from eventkeep.llm.components import connected_components
 from eventkeep.llm.tables import stored
 
-#: Filters per vector on average; at a cosine of 0.95 about half of them are shared.
+#: Filters of every vector; at a cosine of 0.95 a third to a half of them are shared.
 FILTERS_PER_VECTOR = 64
 #: Unrelated vectors expected in a filter.
 VECTORS_PER_FILTER = 64
+#: Shorter vectors are embedded in so many dimensions, as blocks of one or two give no choice of directions.
+LEAST_DIMENSIONS = 16
 #: Vectors of one filter that a task compares at once; fuller filters are split into blocks.
 BLOCK = 1024
 
@@ -32,27 +36,36 @@ BLOCK = 1024
 class CapFilters:
     """Random product directions for ``dimensions``, sized so that ``rows`` vectors spread well."""
 
-    def __init__(self, dimensions: int, rows: int):
+    def __init__(self, dimensions: int, rows: int, cosine: float = 0.95):
         random = np.random.default_rng(5)
-        share = min(0.05, VECTORS_PER_FILTER / max(rows, 1))
-        self.threshold = NormalDist().inv_cdf(1 - share)
+        # Filters finer than the neighbourhood of a vector would part it from its links.
+        neighbourhood = max(1 - cosine**2, 0.0) ** ((dimensions - 1) / 2)
+        share = min(0.05, max(VECTORS_PER_FILTER / max(rows, 1), neighbourhood))
         self.codewords = int(np.ceil(np.sqrt(FILTERS_PER_VECTOR / share)))
-        self.rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0]
-        half = (dimensions + 1) // 2
+        size = max(dimensions, LEAST_DIMENSIONS)
+        self.rotation = np.linalg.qr(random.normal(size=(size, size)))[0][:dimensions]
+        half = (size + 1) // 2
         self.blocks = []
-        for size in (half, dimensions - half):
-            words = random.normal(size=(self.codewords, size))
+        for length in (half, size - half):
+            words = random.normal(size=(self.codewords, length))
             # Each block word has the norm of its share of a standard normal direction.
-            self.blocks.append(words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-12) * np.sqrt(size))
+            self.blocks.append(words / np.linalg.norm(words, axis=1, keepdims=True) * np.sqrt(length))
+        # The pair of the i-th and the j-th best codeword has i * j - 1 pairs that are no worse.
+        ranks = np.arange(1, min(self.codewords, FILTERS_PER_VECTOR) + 1)
+        self.pairs = np.nonzero(np.outer(ranks, ranks) <= FILTERS_PER_VECTOR)
 
     def of(self, unit: np.ndarray) -> np.ndarray:
-        """Numbers of all directions that a unit vector exceeds the threshold in."""
+        """Numbers of the ``FILTERS_PER_VECTOR`` directions that a unit vector leans towards most."""
         rotated = unit @ self.rotation
         half = self.blocks[0].shape[1]
-        first, second = self.blocks[0] @ rotated[:half], self.blocks[1] @ rotated[half:]
-        order = np.argsort(-second)
-        ends = np.searchsorted(-second[order], first - self.threshold, side="right")
-        return np.concatenate([i * self.codewords + order[: ends[i]] for i in np.flatnonzero(ends)] or [order[:0]])
+        numbers, scores = [], []
+        for words, part, chosen in zip(self.blocks, (rotated[:half], rotated[half:]), self.pairs):
+            found = words @ part
+            best = np.argsort(-found)[chosen]
+            numbers.append(best)
+            scores.append(found[best])
+        order = np.argpartition(-(scores[0] + scores[1]), FILTERS_PER_VECTOR - 1)[:FILTERS_PER_VECTOR]
+        return numbers[0][order] * self.codewords + numbers[1][order]
 
 
 def unit_vectors(table: DataFrame) -> DataFrame:
@@ -117,7 +130,7 @@ def find_similar(table: DataFrame, cosine: float = 0.95) -> DataFrame:
     found = None
     for row in nodes.groupBy((F.octet_length("unit") / 8).cast("int").alias("dimensions")).count().collect():
         same = nodes.where(F.octet_length("unit") == row["dimensions"] * 8)
-        links = _links(same, CapFilters(row["dimensions"], row["count"]), cosine)
+        links = _links(same, CapFilters(row["dimensions"], row["count"], cosine), cosine)
         found = links if found is None else found.unionByName(links)
     if found is None:
         return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

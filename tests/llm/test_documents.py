@@ -129,6 +129,19 @@ def test_similar_vectors_match_all_cosines(spark):
     assert all(answers[40 + i]["component_id"] == i for i in range(40))
 
 
+@pytest.mark.parametrize("dimensions, rows", [(64, 50_000), (64, 30_000_000), (8, 100_000), (8, 30_000_000), (3, 100_000)])
+def test_similar_vectors_share_filters_in_tables_of_any_size(dimensions, rows):
+    random = np.random.default_rng(4)
+    filters = vectors.CapFilters(dimensions, rows)
+    missed = 0
+    for _ in range(1000):
+        a, b = np.linalg.qr(random.normal(size=(dimensions, 2)))[0].T
+        first, second = filters.of(a), filters.of(0.95 * a + np.sqrt(1 - 0.95**2) * b)
+        assert len(set(first.tolist())) == vectors.FILTERS_PER_VECTOR
+        missed += not np.intersect1d(first, second).size
+    assert missed <= 1
+
+
 def test_classifiers_tell_held_out_rows_apart(spark):
     random = np.random.default_rng(1)
     words = [f"{a}{b}" for a in "bcdfgh" for b in ("ano", "ello", "irt", "uppa")]
