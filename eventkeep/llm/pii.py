@@ -32,8 +32,15 @@ ADDRESS = r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\p{N})"
 PHONE = r"(?<![\p{N}+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\p{N})"
 DATE = r"(?<![\p{N}-])\d{4}-\d{2}-\d{2}(?!-?\p{N})"
 SOCIAL = r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?!-?\p{N})"
-CARD = r"(?<![\p{N}.-])\d(?:[ -]?\d){12,18}(?!-?\p{N})"
-PATTERN = "|".join((EMAIL, SECRET, ADDRESS, PHONE, DATE, SOCIAL, CARD))
+#: Groups of digits beside each other, 13 digits or more, up to a value of another kind: cards are looked for inside.
+_OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL))
+DIGIT_GROUPS = (
+    r"(?<![\p{N}.-])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\p{N})"
+    rf"(?:(?:-| (?!{_OTHERS}))\d{{1,19}}+(?!\p{{N}}))*+"
+)
+PATTERN = "|".join((EMAIL, SECRET, ADDRESS, PHONE, DATE, SOCIAL, DIGIT_GROUPS))
+_CARD_DIGITS = (13, 19)
+
 
 
 def permute(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
@@ -141,8 +148,53 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return _refilled(value, F.get(valid, 0))
 
 
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    return F.length(digits).between(*_CARD_DIGITS) & F.call_function("luhn_check", digits)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def card_parts(value: Column) -> Column:
+    """A match of :data:`DIGIT_GROUPS` cut into ``(text, valid)``: card numbers and what is between them.
+
+    A number may stand beside a card number, such as its expiry date or security code, so every
+    run of whole groups is tried: from left to right, the longest valid one first.
+    """
+
+    def parts(groups: Column) -> Column:
+        def joined(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(groups, start, end - start), "")
+
+        def add(cards: Column, start: Column) -> Column:
+            ends = F.sequence(start + 1, F.least(start + _CARD_DIGITS[1], F.size(groups) + 1))
+            longest = F.array_max(F.filter(ends, lambda end: _is_card(joined(start, end))))
+            card = F.filter(F.array(F.struct(start.alias("start"), longest.alias("end"))), lambda c: c["end"].isNotNull())
+            return F.when(start < after(cards, F.size(cards)), cards).otherwise(F.concat(cards, card))
+
+        def after(cards: Column, count: Column) -> Column:
+            return F.coalesce(F.get(cards, count - 1)["end"], F.lit(1))
+
+        def piece(start: Column, end: Column, valid: bool) -> Column:
+            return F.struct(joined(start, end).alias("text"), F.lit(valid).alias("valid"))
+
+        def cut(cards: Column) -> Column:
+            pairs = F.transform(
+                cards, lambda c, i: F.array(piece(after(cards, i), c["start"], False), piece(c["start"], c["end"], True))
+            )
+            return F.concat(F.flatten(pairs), F.array(piece(after(cards, F.size(cards)), F.size(groups) + 1, False)))
+
+        none = F.array().cast("array<struct<start:int,end:int>>")
+        return _bound(F.aggregate(F.sequence(F.lit(1), F.size(groups)), none, add), cut)
+
+    return _bound(F.regexp_extract_all(value, F.lit(r"[ -]?\d+"), F.lit(0)), parts)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a match of :data:`PATTERN`, or null if it fails its format's validation."""
+    """The pseudonym of a value of one of the formats, or null if it fails its format's validation."""
     octets = F.forall(F.split(value, r"\."), lambda o: o.cast("int") <= 255)
     kinds = [
         (value.contains("@"), F.lit(True), email_pseudonym),
@@ -151,7 +203,7 @@ def pseudonym(value: Column, key: str) -> Column:
         (value.startswith("+"), F.length(_digits(value)).between(8, 15), phone_pseudonym),
         (value.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(value).isNotNull() & (value >= "0001"), date_pseudonym),
         (value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _valid_social(value), social_pseudonym),
-        (F.lit(True), F.call_function("luhn_check", _digits(value)), card_pseudonym),
+        (F.lit(True), _is_card(value), card_pseudonym),
     ]
     chosen = F.lit(None).cast("string")
     for looks, valid, replace in reversed(kinds):
@@ -159,6 +211,21 @@ def pseudonym(value: Column, key: str) -> Column:
     return chosen
 
 
+def _replaced(match: Column, key: str) -> Column:
+    """``(text, n)``: a match of :data:`PATTERN` with pseudonyms for the values in it, and their number."""
+    is_groups = match.rlike(r"^\d[\d -]{12,}$") & ~match.rlike(r"^\d{32,}$")
+    whole = F.array(F.struct(match.alias("text"), F.lit(True).alias("valid")))
+    parts = F.when(is_groups, card_parts(match)).otherwise(whole)
+    news = F.transform(parts, lambda p: F.struct(p["text"].alias("old"), F.when(p["valid"], pseudonym(p["text"], key)).alias("new")))
+    return _bound(
+        news,
+        lambda found: F.struct(
+            F.array_join(F.transform(found, lambda p: F.coalesce(p["new"], p["old"])), "").alias("text"),
+            F.size(F.filter(found, lambda p: p["new"].isNotNull())).alias("n"),
+        ),
+    )
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """The documents with pseudonyms in ``text`` and their number as ``n_pseudonyms``.
 
@@ -166,15 +233,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     changed. Null texts stay null and hold none; matches that fail validation stay as they are.
     """
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    matched = F.transform(found, lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
+    matched = F.transform(found, lambda m: _replaced(m, key))
     marked = docs.withColumn("_found", F.when(F.col("text").rlike(PATTERN), matched))
     between = F.split("text", PATTERN, -1)
     joined = F.array_join(
-        F.zip_with(between, F.col("_found"), lambda t, m: F.concat(t, F.coalesce(m["new"], m["old"], F.lit("")))), ""
+        F.zip_with(between, F.col("_found"), lambda t, m: F.concat(t, F.coalesce(m["text"], F.lit("")))), ""
     )
-    changed = F.coalesce(F.size(F.filter("_found", lambda m: m["new"].isNotNull())), F.lit(0))
+    changed = F.coalesce(F.aggregate("_found", F.lit(0), lambda n, m: n + m["n"]), F.lit(0))
     result = marked.withColumns(
-        {"text": F.when(F.col("_found").isNotNull(), joined).otherwise(F.col("text")), "n_pseudonyms": F.greatest(changed, F.lit(0))}
+        {"text": F.when(F.col("_found").isNotNull(), joined).otherwise(F.col("text")), "n_pseudonyms": changed}
     )
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

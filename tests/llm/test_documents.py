@@ -114,6 +114,26 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert values.select(pii.permute(exact_dedup.F.col("v"), (pii.DIGITS,), "k")).distinct().count() == 1000
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # Made-up texts around card numbers that are published for tests.
+    cases = [
+        ("4111 1111 1111 1111 123", r"\d{4} \d{4} \d{4} \d{4} 123", 1),
+        ("4111111111111111 12/26", r"\d{16} 12/26", 1),
+        ("5 4111111111111111", r"5 \d{16}", 1),
+        ("12 35 4111 1111 1111 1111 77", r"12 35 \d{4} \d{4} \d{4} \d{4} 77", 1),
+        # With the 34 before it, the card number is a valid longer one.
+        ("12 34 4111 1111 1111 1111 77", r"12 \d\d \d{4} \d{4} \d{4} \d{4} 77", 1),
+        ("4111111111111111 4111111111111111", r"(\d{16}) \1", 2),
+        ("4111111111111111 10.1.2.3", r"\d{16} [\d.]+", 2),
+        ("12345 1984-02-29 4111111111111111", r"12345 \d{4}-\d\d-\d\d \d{16}", 2),
+        ("4111111111111112 12/26", "4111111111111112 12/26", 0),
+    ]
+    rows = _rows(pii.pseudonymise(documents(spark, [(i, text) for i, (text, _, _) in enumerate(cases)]), "secret"))
+    for i, (text, wanted, number) in enumerate(cases):
+        assert re.fullmatch(wanted, rows[i]["text"]) and rows[i]["n_pseudonyms"] == number, (text, rows[i])
+        assert not number or "4111" not in rows[i]["text"]
+
+
 def test_similar_vectors_match_all_cosines(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(40, 24))
