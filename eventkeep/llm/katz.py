@@ -4,15 +4,16 @@ Counts of words and of word pairs are discounted by Good-Turing; what the discou
 word is spread over the words never seen there, in proportion to their own probability, by a
 weight that makes every distribution sum to one.
 
-Words rarer than one in ``2**20`` tokens share one class in the pairs, so that a dictionary of
-the others has a proven bound and can be sent to every task: a rare word's probability is that
-of its class after the word before it, times its own share of the class. All unseen words
-together have the probability that Good-Turing leaves for them.
+Every word keeps its own pairs. Words more frequent than one in ``2**20`` tokens are also in a
+dictionary, which has a proven bound and can be sent to every task; the others are known by their
+hashes and joined from tables. All unseen words together have the probability that Good-Turing
+leaves for them.
 
 The logarithm of a token's probability is evaluated by recursion: the shorter history's value,
-plus the history's backoff weight, plus a gain if the pair was seen. The first two are looked up
-in the dictionary where the text is read, and so are the gains of the most frequent pairs. The
-other gains and the rare words' counts, which grow with the corpus, are joined, as sums over documents of occurrences times a value per key.
+plus the history's backoff weight, plus a gain if the pair was seen. For words of the dictionary
+the first two are looked up where the text is read, and so are the gains of the most frequent
+pairs. Everything else grows with the corpus and is joined, as sums over documents of occurrences
+times a value per key.
 """
 
 from __future__ import annotations
@@ -28,18 +29,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.llm.tables import id_and_text, slices
+from eventkeep.llm.tables import id_and_text, slices, stored
 from eventkeep.workspace import run_dir
 
 _ID_BITS = 20
-#: Ids of the dictionary: the class of rare words, then the end of a text, then words.
+#: Ids of the dictionary: any word outside it, then the end of a text, then words.
 _RARE, _END, _FIRST = 1, 2, 3
 _MAX_WORDS = (1 << _ID_BITS) - _FIRST
 #: Good-Turing discounts counts up to this one; larger counts are trusted.
 _RELIABLE = 5
-#: A word's key is its hash with the sign bit set; keys of pairs are positive.
+#: The code of a word outside the dictionary, and its key, is its hash with the sign bit set.
 _HASH_SEED = 42
 _SIGN = -(1 << 63)
+#: Keys of pairs are positive; those with a word outside the dictionary are hashes with this bit set.
+_HASHED = 1 << 62
+_TURN = 21
 #: Sums known where the text is read travel under reserved keys, spread by document.
 _SUMS = ("tokens", "known", "base", "score")
 _SPREAD = 1024
@@ -99,6 +103,27 @@ class Dictionary:
         get = self.ids.get
         return np.fromiter([_END, *(get(w, _RARE) for w in words), _END], np.int64, len(words) + 2)
 
+    def codes(self, words: list[bytes], ids: np.ndarray) -> np.ndarray:
+        """``ids`` of ``words`` with the hashes of those outside the dictionary."""
+        rare = np.flatnonzero(ids == _RARE)
+        hashes = (xxhash.xxh64_intdigest(words[i - 1], _HASH_SEED) | 1 << 63 for i in rare.tolist())
+        codes = ids.copy()
+        codes[rare] = np.fromiter(hashes, np.uint64, len(rare)).view(np.int64)
+        return codes
+
+
+def pair_keys(codes: np.ndarray) -> np.ndarray:
+    """Keys of neighbouring codes, as :func:`_pair_key` gives them."""
+    first, second = codes[:-1], codes[1:]
+    turned = second << _TURN | (second.view(np.uint64) >> np.uint64(64 - _TURN)).view(np.int64)
+    return np.where((first < 0) | (second < 0), (first ^ turned) & (_HASHED - 1) | _HASHED, first << _ID_BITS | second)
+
+
+def _pair_key(first: Column, second: Column) -> Column:
+    turned = F.shiftleft(second, _TURN).bitwiseOR(F.shiftrightunsigned(second, 64 - _TURN))
+    hashed = first.bitwiseXOR(turned).bitwiseAND(F.lit(_HASHED - 1)).bitwiseOR(F.lit(_HASHED))
+    return F.when((first < 0) | (second < 0), hashed).otherwise(F.shiftleft(first, _ID_BITS).bitwiseOR(second))
+
 
 @dataclass
 class Model:
@@ -130,26 +155,29 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_pairs(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """``(key, count)`` of neighbouring ids, the first one in the upper bits."""
+    """``(first, second, count)`` of neighbouring codes."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for _, slice_texts in slices(batches):
             for text in slice_texts:
-                ids = dictionary.of(text.lower().split())
-                waiting.append(ids[:-1] << _ID_BITS | ids[1:])
-                size += len(ids)
-            if size > _COUNTED:
-                yield _rows(waiting)
-                waiting, size = [], 0
+                words = text.lower().split()
+                waiting.append(dictionary.codes(words, dictionary.of(words)))
+                size += len(waiting[-1])
+                if size > _COUNTED:
+                    yield _rows(waiting)
+                    waiting, size = [], 0
         if waiting:
             yield _rows(waiting)
 
     def _rows(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.record_batch([pa.array(keys), pa.array(counts, pa.int64())], ["key", "count"])
+        keys = np.concatenate([pair_keys(codes) for codes in waiting])
+        _, at, counts = np.unique(keys, return_index=True, return_counts=True)
+        first, second = (np.concatenate([codes[part] for codes in waiting])[at] for part in (slice(None, -1), slice(1, None)))
+        return pa.record_batch([pa.array(first), pa.array(second), pa.array(counts, pa.int64())], ["first", "second", "count"])
 
-    return texts.mapInArrow(counted, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    found = texts.mapInArrow(counted, "first long, second long, count long")
+    return found.groupBy("first", "second").agg(F.sum("count").alias("count"))
 
 
 def train(texts: DataFrame) -> Model | None:
@@ -166,9 +194,8 @@ def train(texts: DataFrame) -> Model | None:
     factors = discounts(_times(words))
     mass = _discounted(F.col("count"), factors) / total
     is_frequent = (F.col("count") > total / _MAX_WORDS) | (F.col("word") == F.lit(b""))
-    in_words, in_rare = words.agg(F.sum(mass), F.sum(F.when(~is_frequent, mass))).first()
+    in_words = words.agg(F.sum(mass)).first()[0]
     unseen = max(1 - in_words, 0.5 / total)
-    rare = (in_rare or 0.0) + unseen
 
     frequent = words.where(is_frequent).select("word", "count", mass.alias("p")).collect()
     ids = {bytes(row["word"]): _FIRST + i for i, row in enumerate(frequent)}
@@ -176,49 +203,52 @@ def train(texts: DataFrame) -> Model | None:
     size = _FIRST + len(frequent)
     whole = in_words + unseen
     p, base = np.ones(size), np.zeros(size)
-    p[_RARE] = rare / whole
+    p[_RARE] = unseen / whole
     for row in frequent:
         at = ids[bytes(row["word"])]
         p[at], base[at] = row["p"] / whole, _baseline(row["count"], total, distinct)
     dictionary = Dictionary(ids, np.log10(p), np.zeros(size), base)
 
-    count_pairs(texts, dictionary).write.parquet(f"{root}/order=2")
-    pairs = spark.read.schema("key long, count long").parquet(f"{root}/order=2")
-    factors_2 = discounts(_times(pairs))
-    # Ids are bounded, so what is known by id can be broadcast.
+    # Ids are bounded, so what is known by id can be broadcast. No other word has many pairs.
     by_id = F.broadcast(spark.createDataFrame(pa.table({"second": np.arange(size), "lower": p})))
-    after = pairs.withColumn("first", F.shiftright("key", _ID_BITS)).withColumn("second", F.col("key").bitwiseAND((1 << _ID_BITS) - 1))
-    after = after.withColumn("mass", _discounted(F.col("count"), factors_2)).join(by_id, "second")
+    code = F.xxhash64("word").bitwiseOR(F.lit(_SIGN))
+    by_hash = words.where(~is_frequent).select(code.alias("second"), (mass / whole).alias("lower"))
+    counts = stored(count_pairs(texts, dictionary), "pair_counts")
+    after = counts.where("second >= 0").join(by_id, "second").unionByName(counts.where("second < 0").join(by_hash, "second"))
+    after.write.parquet(f"{root}/order=2")
+    pairs = spark.read.schema(after.schema).parquet(f"{root}/order=2")
+    after = pairs.withColumn("mass", _discounted(F.col("count"), discounts(_times(pairs))))
     histories = after.groupBy("first").agg(F.sum("count").alias("n"), F.sum("mass").alias("mass"), F.sum("lower").alias("lower"))
-    scale = np.ones(size)
-    for row in histories.collect():
-        left, free = 1 - row["lower"], 1 - row["mass"] / row["n"]
-        spread = left > 1e-9 and free > 1e-12
-        # Where every word was seen, or nothing was discounted, the seen words share everything.
-        scale[row["first"]] = 1 / row["n"] if spread else 1 / row["mass"]
-        dictionary.backoff[row["first"]] = math.log10(free / left) if spread else -12.0
-    history = F.broadcast(spark.createDataFrame(pa.table({"first": np.arange(size), "scale": scale, "backoff": dictionary.backoff})))
+    left, free = 1 - F.col("lower"), 1 - F.col("mass") / F.col("n")
+    # Where every word was seen, or nothing was discounted, the seen words share everything.
+    spread = (left > 1e-9) & (free > 1e-12)
+    scale = F.when(spread, 1 / F.col("n")).otherwise(1 / F.col("mass"))
+    backoff = F.when(spread, F.log10(free / left)).otherwise(-12.0)
+    histories = stored(histories.select("first", scale.alias("scale"), backoff.alias("backoff")), "histories")
+    of_ids, of_hashes = histories.where("first >= 0"), histories.where("first < 0")
+    for row in of_ids.collect():
+        dictionary.backoff[row["first"]] = row["backoff"]
     gain = F.log10(F.col("mass") * F.col("scale")) - F.col("backoff") - F.log10("lower")
     zero = F.lit(0.0)
-    gains = after.join(history, "first").select("key", "count", gain.alias("score"))
+    after = after.where("first >= 0").join(F.broadcast(of_ids), "first").unionByName(after.where("first < 0").join(of_hashes, "first"))
+    gains = after.select(_pair_key(F.col("first"), F.col("second")).alias("key"), "count", gain.alias("score"))
     # Few pairs can be this frequent: no more than the dictionary has words.
     often = F.col("count") > total / _MAX_WORDS if total > _MAX_WORDS else F.lit(False)
     frequent_pairs = gains.where(often).select("key", "score").toArrow().sort_by("key")
     dictionary.pairs, dictionary.gains = (frequent_pairs.column(i).to_numpy() for i in range(2))
     of_pairs = gains.where(~often).select("key", zero.alias("tokens"), zero.alias("known"), zero.alias("base"), "score")
-    of_words = words.where(~is_frequent).select(
-        F.xxhash64("word").bitwiseOR(F.lit(_SIGN)).alias("key"),
+    of_words = words.where(~is_frequent).withColumn("first", code).join(of_hashes, "first").select(
+        F.col("first").alias("key"),
         zero.alias("tokens"),
         F.lit(1.0).alias("known"),
         F.log10(F.col("count") + 1).alias("base"),
-        (F.log10(mass) - math.log10(unseen)).alias("score"),
+        (F.log10(mass) - math.log10(unseen) + F.col("backoff")).alias("score"),
     )
     reserved = [(i * _SPREAD + j, *(float(name == other) for other in _SUMS)) for i, name in enumerate(_SUMS) for j in range(_SPREAD)]
     of_sums = spark.createDataFrame(reserved, "key long, tokens double, known double, base double, score double")
     values = of_pairs.unionByName(of_words).unionByName(of_sums)
-    # A rare word counts as unseen until its own row corrects that.
+    # A word outside the dictionary counts as unseen until its own row corrects that.
     dictionary.base[_RARE] = _baseline(0, total, distinct)
-    dictionary.log_p[_RARE] += math.log10(unseen / rare)
     return Model(dictionary, values, total)
 
 
@@ -241,17 +271,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             for at, text in enumerate(texts):
                 words = text.lower().split()
                 ids = dictionary.of(words)
-                pairs, times = np.unique(ids[:-1] << _ID_BITS | ids[1:], return_counts=True)
-                rare = Counter(w for w, i in zip(words, ids[1:].tolist()) if i == _RARE)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(w, _HASH_SEED) | 1 << 63 for w in rare), np.uint64, len(rare))
-                known = len(words) + 1 - sum(rare.values())
+                codes = dictionary.codes(words, ids)
+                pairs, times = np.unique(pair_keys(codes), return_counts=True)
+                rare, rare_times = np.unique(codes[codes < 0], return_counts=True)
+                known = len(words) + 1 - rare_times.sum()
                 lower = dictionary.log_p[ids[1:]].sum() + dictionary.backoff[ids[:-1]].sum()
                 gained, others = dictionary.gained(pairs, times)
                 pairs, times = pairs[others], times[others]
                 sums = [len(words) + 1, known, dictionary.base[ids[1:]].sum(), lower + gained]
                 reserved = np.arange(len(_SUMS)) * _SPREAD + (doc_ids[at] or 0) % _SPREAD
-                keys += [pairs, hashes.view(np.int64), reserved]
-                amounts += [times, np.fromiter(rare.values(), np.int64, len(rare)), np.array(sums)]
+                keys += [pairs, rare, reserved]
+                amounts += [times, rare_times, np.array(sums)]
                 owners.append(len(pairs) + len(rare) + len(_SUMS))
             owner = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(texts)), owners)))
             columns = [owner, pa.array(np.concatenate(keys)), pa.array(np.concatenate(amounts).astype(np.float64))]

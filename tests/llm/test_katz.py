@@ -48,5 +48,17 @@ def test_scores_unseen_and_empty_texts(spark):
     assert math.isclose(rows[3]["base_score"], end)
 
 
+def test_words_outside_the_dictionary_keep_their_pairs(spark, monkeypatch):
+    docs = spark.createDataFrame(DOCS + [(7, "mat the on xyzzy cat dog"), (8, "xyzzy plugh mat")], "doc_id long, text string")
+    texts, found = id_and_text(spark.createDataFrame(DOCS, "doc_id long, text string")), []
+    for most in (katz._MAX_WORDS, 6):
+        monkeypatch.setattr(katz, "_MAX_WORDS", most)
+        model = katz.train(texts)
+        found.append((len(model.dictionary.ids), sorted(map(tuple, katz.score(docs, model).collect()))))
+    (all_words, wanted), (few_words, scores) = found
+    assert few_words < all_words
+    np.testing.assert_allclose(scores, wanted, rtol=1e-9)
+
+
 def test_nothing_is_learned_from_nothing(spark):
     assert katz.train(spark.createDataFrame([], "doc_id long, text string")) is None
