@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.llm import bpe, exact_dedup, katz, packing, passages, pii, quality, simhash, toxicity, vectors
+from eventkeep.llm import (
+    alignment,
+    bpe,
+    exact_dedup,
+    katz,
+    languages,
+    packing,
+    passages,
+    periodic,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    vectors,
+)
 from eventkeep.llm.tables import documents, id_and_text, training_split
 
 SHINGLE_WORDS = 3
@@ -25,12 +39,16 @@ END_ID = 2
 KEY_SETTING = "eventkeep.pseudonym.key"
 
 
-def tokenizer_json(name: str, folder: str | None = None) -> str:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The content of a tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json(name: str, folder: str | None = None) -> str:
+    return tokenizer_file(name, folder).decode()
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(documents(spark, data_dir))
 
@@ -127,3 +145,46 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+#: Runs of fewer words than this are ordinary repetition.
+RUN_WORDS = 12
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: the number of periodic runs, the longest one, and checksums of all runs and of the collapsed text."""
+    found = periodic.collapse_runs(docs, RUN_WORDS)
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    longest = found.withColumns({"longest": F.array_max(ranked), "runs_sha256": F.sha2(listed, 256)})
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        "runs_sha256",
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; one document in five is never learned from."""
+    docs = documents(spark, data_dir)
+    held_out = training_split(F.col("doc_id"), LABEL_FOLDS, 0)
+    profiles = languages.train(docs.where(F.col("doc_id").isNotNull() & ~held_out))
+    found = languages.identify(docs, profiles)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align a byte-level and a piece tokenizer over all documents; the groups are kept as checksums."""
+    found = alignment.align_documents(
+        documents(spark, data_dir),
+        tokenizer_json("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return found.withColumnRenamed("groups", "groups_sha256")
