@@ -15,11 +15,10 @@ a token that stands in every document adds one entry per run.
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,114 +35,93 @@ from eventkeep.llm.tables import id_and_text, slices, stored
 #: Parts that the first tokenizer's ids are dealt to, by their lowest digits.
 PARTS = 32
 #: Links gathered before their runs are written, and runs merged at a time.
-RUN_LINKS = 4_000_000
+RUN_LINKS = 1_500_000
 FAN_IN = 64
 _RUN_DOCS = 1 << 16
-_REMEMBERED = 200_000
-_BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
+#: Fragments whose ids a Python worker remembers, in each of two generations.
+_REMEMBERED = 300_000
+#: The mark of the second tokenizer's ids, and the bits of an id.
+_SECOND = np.uint32(1 << 31)
+_ID = (1 << 23) - 1
 #: No piece holds a line feed, so what follows one reads as in the middle of a text.
 _BARRIER = "\n"
 
 
-class PlainEncoder(FragmentEncoder):
-    """Reads the strings of special tokens as ordinary text."""
+class PairEncoder(FragmentEncoder):
+    """Encodes fragments with both tokenizers: the first one's ids, then the second's with a mark.
 
-    def __init__(self, tokenizer_json: str):
-        super().__init__(tokenizer_json, remembered=0)
-        self._tokenizer.encode_special_tokens = True
-
-    def ids(self, fragments: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
-
-
-class PieceEncoder:
-    """A sentencepiece model, applied to fragments as if they stood inside a text."""
+    The strings of special tokens are ordinary text.
+    """
 
-    def __init__(self, model: bytes):
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._before = len(self._model.encode(_BARRIER))
+    def __init__(self, tokenizer_json: str, piece_model: bytes):
+        super().__init__(tokenizer_json, _REMEMBERED)
+        self._tokenizer.encode_special_tokens = True
+        self._pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        self._before = len(self._pieces.encode(_BARRIER))
 
-    def token_bytes(self) -> list[bytes]:
-        pieces = map(self._model.id_to_piece, range(self._model.get_piece_size()))
-        coded = [(_BYTE_PIECE.fullmatch(p) if self._model.is_byte(i) else None, p) for i, p in enumerate(pieces)]
-        return [bytes([int(b[1], 16)]) if b else p.replace("▁", " ").encode() for b, p in coded]
+    def _encode_new(self, fragments: list[str]) -> list[bytes]:
+        # The piece model puts a space before every text. It stands for a fragment's own first
+        # one; other fragments, and a lone space, are read behind a barrier instead.
+        behind = [not f.startswith(" ") or f == " " for f in fragments]
+        found = self._pieces.encode([_BARRIER + f if b else f[1:] for f, b in zip(fragments, behind)], num_threads=1)
+        seconds = (np.array(ids[self._before :] if b else ids, "<u4") | _SECOND for ids, b in zip(found, behind))
+        return [first + second.tobytes() for first, second in zip(super()._encode_new(fragments), seconds)]
 
-    def ids(self, fragments: list[str]) -> list[list[int]]:
-        """The model puts a space before every text; it takes the place of a fragment's own first one."""
-        inside = [not f.startswith(" ") for f in fragments]
-        found = self._model.encode([_BARRIER + f if i else f[1:] for f, i in zip(fragments, inside)], num_threads=1)
-        # A lone space is an empty text, which gets no space before it.
-        alone = self._model.encode(_BARRIER + " ")[self._before :]
-        return [alone if f == " " else ids[self._before :] if i else ids for f, i, ids in zip(fragments, inside, found)]
 
+def piece_bytes(piece_model: bytes) -> list[bytes]:
+    """The bytes of every token of a sentencepiece model by id."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+    pieces = ((model.id_to_piece(i), model.is_byte(i)) for i in range(model.get_piece_size()))
+    return [bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces]
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[str, list[int]]:
-    """Groups of two id lists over the same bytes, as ``a1,a2|b1;a3|b2,b3``, and their links.
 
-    A link is ``a << 32 | b``, one for every two tokens with a byte in common.
-    """
-    groups, links = [], []
-    i = j = first_i = first_j = 0
-    a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-    while True:
-        links.append(a[i] << 32 | b[j])
-        if a_end < b_end:
-            i += 1
-            a_end += len(a_bytes[a[i]])
-        elif a_end > b_end:
-            j += 1
-            b_end += len(b_bytes[b[j]])
-        else:
-            i, j = i + 1, j + 1
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            if i == len(a):
-                return ";".join(groups), links
-            first_i, first_j = i, j
-            a_end += len(a_bytes[a[i]])
-            b_end += len(b_bytes[b[j]])
-
-
-class FragmentAligner:
-    """Aligns texts fragment by fragment and remembers the fragments seen lately.
-
-    Both tokenizers always cut between fragments, so the groups of a text are those of its
-    fragments in a row. A fragment whose tokens do not spell its bytes is remembered as None.
-    """
+class Aligner:
+    """Aligns whole texts. A text is cut where neither tokenizer has a token across."""
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
-        self._a, self._b = PlainEncoder(tokenizer_json), PieceEncoder(piece_model)
-        self._a_bytes, self._b_bytes = token_bytes(tokenizer_json), self._b.token_bytes()
-        self._fragments = cut_pattern(self._a_bytes + self._b_bytes).findall
-        self._known: dict[bytes, tuple[str, bytes, int] | None] = {}
-
-    def of(self, texts: list[bytes]) -> Iterator[tuple[list[str], bytes, int] | None]:
-        """Per text: the groups of its fragments, its links as bytes, and ``n_a << 32 | n_b``; or None."""
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        cut = [self._fragments(b" " + text) if text else [] for text in texts]
-        new = list({f for fragments in cut for f in fragments if f not in self._known})
-        decoded = [f.decode() for f in new]
-        for fragment, a, b in zip(new, self._a.ids(decoded), self._b.ids(decoded)):
-            self._known[fragment] = self._aligned(fragment, a, b)
-        for fragments in cut:
-            found = list(map(self._known.__getitem__, fragments))
-            if not found or None in found:
-                yield None
-            else:
-                yield list(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found)), sum(map(itemgetter(2), found))
-
-    def _aligned(self, fragment: bytes, a: list[int], b: list[int]) -> tuple[str, bytes, int] | None:
-        spelled = (b"".join([names[i] for i in ids]) for ids, names in ((a, self._a_bytes), (b, self._b_bytes)))
-        if any(text != fragment for text in spelled):
-            return None
-        groups, links = align(a, b, self._a_bytes, self._b_bytes)
-        return groups, np.array(links, "<i8").tobytes(), len(a) << 32 | len(b)
+        self._encoder = PairEncoder(tokenizer_json, piece_model)
+        self._names = token_bytes(tokenizer_json), piece_bytes(piece_model)
+        self._sizes = [np.array([len(name) for name in names]) for names in self._names]
+        self._fragments = cut_pattern(itertools.chain(*self._names)).findall
+        self._most = max(map(len, self._names))
+        self._written = [f"{i}{mark}" for mark in ",|;" for i in range(self._most)]
+
+    def of(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, bytes, str]]:
+        """Per text: numbers of first tokens, of second ones and of groups, the links and the groups.
+
+        A link is ``a << 32 | b``, one for every two tokens with a byte in common. Groups read
+        ``a1,a2|b1;a3|b2,b3``. Empty texts and texts that the tokens do not spell have none.
+        """
+        whole = [b" " + text if text else b"" for text in texts]
+        for text, ids in zip(whole, self._encoder.encode([self._fragments(text) for text in whole])):
+            both = np.frombuffer(ids, "<u4")
+            a, b = both[both < _SECOND].astype(np.int64), (both[both >= _SECOND] ^ _SECOND).astype(np.int64)
+            spelled = (b"".join(map(names.__getitem__, ids.tolist())) for names, ids in zip(self._names, (a, b)))
+            yield self._aligned(a, b) if text and all(s == text for s in spelled) else (0, 0, 0, b"", "")
+
+    def _aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, bytes, str]:
+        a_ends, b_ends = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+        # Between two neighbouring ends of either kind lies one token of each: a link.
+        ends = np.union1d(a_ends, b_ends)
+        i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        together = (a_ends[i] == ends) & (b_ends[j] == ends)
+        a_last, b_last = i[together], j[together]
+        # Every group lists its first tokens, then its second ones.
+        a_at, b_at = np.arange(len(a)), np.arange(len(b))
+        a_place = a_at + np.append(0, b_last + 1)[np.searchsorted(a_last, a_at)]
+        b_place = b_at + (a_last + 1)[np.searchsorted(b_last, b_at)]
+        written = np.empty(len(a) + len(b), np.int64)
+        written[a_place], written[b_place] = a, b
+        written[a_place[a_last]] += self._most
+        written[b_place[b_last]] += 2 * self._most
+        groups = "".join(map(self._written.__getitem__, written.tolist()))[:-1]
+        return len(a), len(b), len(a_last), (a[i] << 32 | b[j]).astype("<i8").tobytes(), groups
 
 
 @lru_cache(maxsize=1)
-def _aligner(tokenizer_json: str, piece_model: bytes) -> FragmentAligner:
+def _aligner(tokenizer_json: str, piece_model: bytes) -> Aligner:
     """This Python worker's aligner, kept from task to task with what it remembers."""
-    return FragmentAligner(tokenizer_json, piece_model)
+    return Aligner(tokenizer_json, piece_model)
 
 
 def packed_counts(pairs: np.ndarray, counts: np.ndarray) -> bytes:
@@ -164,7 +142,7 @@ def merge_counts(runs: Iterable[bytes]) -> bytes:
         for start in range(0, len(pairs), 4096):
             yield from zip(pairs[start : start + 4096].tolist(), counts[start : start + 4096].tolist())
 
-    merged = groupby(heapq.merge(*map(entries, runs)), itemgetter(0))
+    merged = itertools.groupby(heapq.merge(*map(entries, runs)), itemgetter(0))
     found = np.fromiter(((pair, sum(map(itemgetter(1), same))) for pair, same in merged), np.dtype("i8,i8"))
     return packed_counts(found["f0"], found["f1"])
 
@@ -176,11 +154,9 @@ def _runs(links: list[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
     """
     doc = np.repeat(np.arange(len(links)), [len(x) // 8 for x in links])
     pair = np.frombuffer(b"".join(links), "<i8")
-    order = np.lexsort((doc, pair))
-    pair, doc = pair[order], doc[order]
-    new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1])]))
-    times = np.diff(new, append=len(pair))
-    pair, doc = pair[new], doc[new]
+    # Ids have 23 bits at most, so both and the document's place fit one number.
+    held, times = np.unique((pair >> 32 << 40) | (pair & _ID) << 16 | doc, return_counts=True)
+    pair, doc = held >> 40 << 32 | (held >> 16 & _ID), held & (_RUN_DOCS - 1)
     part = (pair >> 32) % PARTS
     for number in np.unique(part).tolist():
         chosen = part == number
@@ -218,10 +194,8 @@ def _read(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame
                     yield from runs(piece, waiting)
                     piece, waiting, size = piece + 1, [], 0
                 row = piece * _RUN_DOCS + len(waiting)
-                groups, links, n = found or ([], b"", 0)
-                text = ";".join(groups)
-                n_groups = text.count("|")
-                rows.append((row, doc_id, n >> 32, n & (1 << 32) - 1, n_groups, len(links) // 8, text))
+                n_a, n_b, n_groups, links, groups = found
+                rows.append((row, doc_id, n_a, n_b, n_groups, len(links) // 8, groups))
                 waiting.append(links)
                 size += len(links)
             yield batch(dict(zip(names, map(list, zip(*rows)))))
@@ -292,7 +266,7 @@ def align_documents(
     a sentencepiece model; the first reads every text with a space before it, which the second
     adds itself. ``n_best`` counts the links whose pair no other pair of the same first id
     exceeds, ``count_sum`` adds up the pairs' numbers of documents. ``groups`` is the alignment
-    (see :func:`align`), stored as ``groups_as`` turns it, to spare the room of whole texts.
+    (see :meth:`Aligner.of`), stored as ``groups_as`` turns it, to spare the room of whole texts.
 
     Null and empty texts, and texts that a tokenizer cannot spell out again, have no tokens: their
     numbers are 0 and their groups empty. Every row is answered and counted, repeated or without

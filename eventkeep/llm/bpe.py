@@ -45,13 +45,17 @@ def token_bytes(tokenizer_json: str) -> list[bytes]:
 def cut_pattern(vocabulary: Iterable[bytes]) -> re.Pattern:
     """Matches the fragments of a text's bytes: white space and what follows, up to the next cut.
 
-    A byte that stands before white space in some token makes no cut there.
+    There is no cut between two bytes that stand side by side in some token.
     """
     inside = {pair for token in vocabulary for pair in zip(token, token[1:])}
-    uncertain = bytes(sorted({a for a, b in inside if b in _WHITE and a not in _WHITE}))
     white = b"[" + re.escape(_WHITE) + b"]"
     other = b"[^" + re.escape(_WHITE) + b"]"
-    across = b"(?:(?<=[" + re.escape(uncertain) + b"])" + white + b"+" + other + b"*)*" if uncertain else b""
+    uncut = []
+    for after in _WHITE:
+        before = bytes(sorted(a for a, b in inside if b == after and a not in _WHITE))
+        if before:
+            uncut.append(b"(?<=[" + re.escape(before) + b"])" + re.escape(bytes([after])))
+    across = b"(?:(?:" + b"|".join(uncut) + b")" + white + b"*" + other + b"*)*" if uncut else b""
     return re.compile(white + b"*" + other + b"+" + across + b"|" + white + b"+")
 
 

@@ -27,7 +27,7 @@ def _plain(texts):
     first = Tokenizer.from_str(content)
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_proto=_model())
-    a_bytes, b_bytes = bpe.token_bytes(content), alignment.PieceEncoder(_model()).token_bytes()
+    a_bytes, b_bytes = bpe.token_bytes(content), alignment.piece_bytes(_model())
     found, counts = [], Counter()
     for text in texts:
         a, b = (first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)) if text else ([], [])
