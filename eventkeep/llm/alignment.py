@@ -187,7 +187,8 @@ def _read(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame
         aligner = _aligner(tokenizer_json, piece_model)
         piece = TaskContext.get().partitionId() << 20
         waiting, size = [], 0
-        for doc_ids, texts in slices(batches):
+        # Every word of a slice is an object for a while, so slices are small.
+        for doc_ids, texts in slices(batches, 1 << 20):
             rows = []
             for doc_id, found in zip(doc_ids, aligner.of(texts)):
                 if len(waiting) == _RUN_DOCS or size > 8 * RUN_LINKS:
