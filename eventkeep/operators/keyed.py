@@ -108,6 +108,40 @@ def previous_in_group(
     return out.drop("_chunk", "_carried", *[f"_lag_{c}" for c in fields])
 
 
+def latest_before(
+    events: DataFrame,
+    history: DataFrame,
+    carry: Sequence[str],
+    group: str = "user_id",
+    order: str = "time",
+    prefix: str = "prev_",
+    chunk_seconds: int = CHUNK_SECONDS,
+) -> DataFrame:
+    """As-of join: every event with the latest row of ``history`` strictly before it in its group.
+
+    Adds that row's ``order`` and ``carry`` columns with a prefix, null where there is none.
+    ``history`` has one row per group and ``order``. Both sides are read together in order,
+    chunk by chunk, so events are never paired with all rows of their group; a chunk's first
+    events take the latest row of the older chunks.
+    """
+    stored = F.struct(order, *carry)
+    own = F.struct(*events.columns)
+    none = F.lit(None)
+    both = events.select(group, order, own.alias("_event"), none.alias("_stored")).unionByName(
+        history.select(group, order, none.alias("_event"), stored.alias("_stored"))
+    )
+    chunked = both.withColumn("_chunk", _chunk(order, chunk_seconds))
+    earlier = Window.partitionBy(group, "_chunk").orderBy(F.unix_micros(order)).rangeBetween(Window.unboundedPreceding, -1)
+    within = chunked.withColumn("_within", F.max("_stored").over(earlier)).where(F.col("_event").isNotNull())
+    older = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunked.groupBy(group, "_chunk").agg(F.max("_stored").alias("_last"))
+    carried = chunks.select(F.col(group).alias("_g"), F.col("_chunk").alias("_c"), F.max("_last").over(older).alias("_older"))
+    same = F.col(group).eqNullSafe(F.col("_g")) & F.col("_chunk").eqNullSafe(F.col("_c"))
+    found = within.join(carried, same).withColumn("_found", F.coalesce("_within", "_older"))
+    added = [F.col(f"_found.{c}").alias(f"{prefix}{c}") for c in (order, *carry)]
+    return found.select(*(F.col(f"_event.{c}").alias(c) for c in events.columns), *added)
+
+
 def top_newest(df: DataFrame, k: int, group: str = "user_id", order: str = "time", name: str = "rank") -> DataFrame:
     """The ``k`` rows with the greatest ``order`` per group, ranked from 1 (newest).
 

@@ -408,6 +408,66 @@ SELECT s.file_path, coalesce(l.landings, 0)::BIGINT AS landings, lines, blank_li
 FROM stats s LEFT JOIN landings l USING (file_path)
 """
 
+# Valid messages with their user's latest stored event strictly before them.
+EVENTS_WITH_PREDECESSOR = CHECKED_MESSAGES + r""",
+store AS (SELECT DISTINCT user_id, timezone('UTC', time) AS time, event, batch_id, partition, "offset" FROM event_store),
+cur AS (
+  SELECT user_id, time, event FROM store
+  QUALIFY row_number() OVER (PARTITION BY user_id, time ORDER BY batch_id DESC, partition DESC, "offset" DESC) = 1)
+SELECT v.partition, v."offset", v.user_id, v.time, v.event, c.time AS prev_time, c.event AS prev_event
+FROM valid v ASOF LEFT JOIN cur c ON v.user_id = c.user_id AND v.time > c.time
+"""
+
+# Invalid messages checked again with commas as delimiters where they hold no semicolon.
+RECHECKED_MESSAGES = CHECKED_MESSAGES + r""",
+again AS (
+  SELECT partition, "offset", error AS old, CASE WHEN NOT contains(text, ';') THEN replace(text, ',', ';') END AS text
+  FROM checked WHERE error IS NOT NULL),
+parts2 AS (SELECT *, string_split(rtrim(text, ';'), ';') AS parts FROM again),
+fields2 AS (
+  SELECT *, regexp_extract(parts[2],
+           '^[ \t]*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T][ \t]*([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})([^0-9]|$)',
+           ['y', 'mo', 'd', 'h', 'mi', 's']) AS f
+  FROM parts2),
+timed2 AS (
+  SELECT *, CASE WHEN f.y <> '' THEN make_timestamp(f.y::BIGINT, 1, 1, 0, 0, 0) + to_months(f.mo::INT - 1) + to_days(f.d::INT - 1)
+                      + to_hours(f.h::INT) + to_minutes(f.mi::INT) + to_seconds(f.s::INT) END AS t
+  FROM fields2),
+checked2 AS (
+  SELECT partition, "offset", parts, t, CASE WHEN text IS NULL THEN old WHEN len(parts) < 3 THEN 'missing_field'
+         WHEN t IS NULL THEN 'bad_timestamp' WHEN parts[1] = '' THEN 'empty_key' END AS error
+  FROM timed2),
+recovered AS (SELECT partition, "offset", parts[1] AS user_id, t AS time, parts[3] || ' event' AS event FROM checked2 WHERE error IS NULL),
+last AS (
+  SELECT partition, "offset" FROM (SELECT partition, "offset", user_id, time FROM valid UNION ALL SELECT partition, "offset", user_id, time FROM recovered)
+  QUALIFY row_number() OVER (PARTITION BY user_id, time ORDER BY partition DESC, "offset" DESC) = 1)
+SELECT c.partition, c."offset", c.error, r.user_id, r.time, r.event, r.user_id IS NOT NULL AND l.partition IS NOT NULL AS is_current
+FROM checked2 c LEFT JOIN recovered r USING (partition, "offset") LEFT JOIN last l USING (partition, "offset")
+"""
+
+# Versions that stay when those superseded by the last committed batch are removed.
+COMPACTED_VERSIONS = r"""
+WITH store AS (SELECT DISTINCT user_id, timezone('UTC', time) AS time, event, batch_id, partition, "offset" FROM event_store),
+done AS (SELECT max(batch_id) AS horizon FROM offset_commits WHERE query_name = 'activity_ingest' AND committed_at IS NOT NULL)
+SELECT user_id, time, event, batch_id, partition, "offset" FROM store, done
+QUALIFY horizon IS NULL OR batch_id > horizon OR row_number() OVER (
+  PARTITION BY user_id, time, batch_id > horizon ORDER BY batch_id DESC, partition DESC, "offset" DESC) = 1
+"""
+
+# Current rows without what users' tombstones erase.
+TABLE_AFTER_ERASURE = r"""
+WITH msg AS (SELECT DISTINCT key, value, partition, "offset", timestamp FROM topic_messages WHERE topic = 'activity.events'),
+asked AS (
+  SELECT coalesce(try(decode(key)), regexp_replace(key::VARCHAR, '\\x[0-9A-F][0-9A-F]', chr(65533), 'g')) AS user_id, max(timestamp) AS until
+  FROM msg WHERE value IS NULL AND octet_length(key) > 0 GROUP BY 1),
+store AS (SELECT DISTINCT user_id, timezone('UTC', time) AS time, event, batch_id, partition, "offset" FROM event_store),
+spared AS (
+  SELECT s.* FROM store s LEFT JOIN asked a USING (user_id) LEFT JOIN msg m ON m.partition = s.partition AND m."offset" = s."offset"
+  WHERE a.until IS NULL OR m.timestamp > a.until)
+SELECT user_id, time, event FROM spared
+QUALIFY row_number() OVER (PARTITION BY user_id, time ORDER BY batch_id DESC, partition DESC, "offset" DESC) = 1
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "envelope_decode": ENVELOPES_DECODED,
@@ -463,4 +523,9 @@ BY_QUERY = {
     "landed_line_quarantine": QUARANTINED_LINES,
     "file_ingest_to_keyed_table": KEYED_FROM_LINES,
     "landed_line_hygiene": FILE_HYGIENE,
+    "stream_to_external_store": INGESTED_TABLE,
+    "enrich_with_stored_event": EVENTS_WITH_PREDECESSOR,
+    "reprocess_quarantine": RECHECKED_MESSAGES,
+    "compact_store_in_place": COMPACTED_VERSIONS,
+    "erase_users_on_tombstone": TABLE_AFTER_ERASURE,
 }

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkeep.functions.text import add_suffix
-from eventkeep.operators.keyed import last_write_wins
 from eventkeep.operators.messages import parsed_messages
 from eventkeep.plans import inputs
 from eventkeep.sources import store
+from eventkeep.sources.external import StandInStore
 from eventkeep.sources.topic import read_topic
-from eventkeep.streaming import aggregates, archive, ingest
+from eventkeep.streaming import aggregates, archive, enrichment, external_sink, ingest, recovery
 from eventkeep.streaming.row_sink import BatchFileWriter, write_rows
 from eventkeep.streaming.runner import start
 from eventkeep.schema import EVENT
@@ -95,12 +94,30 @@ def foreach_row_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_store_upsert_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the wide-column store export writes: the latest valid write per key, suffixed.
-
-    :func:`eventkeep.sources.external.export` sends them through the store's connector.
-    """
-    parsed = parsed_messages(inputs.envelopes(spark, data_dir)).where(F.col("error").isNull())
-    latest = last_write_wins(
-        parsed.select("user_id", "time", "event", "partition", "offset"), ["user_id", "time"], ["partition", "offset"]
-    )
-    return latest.select("user_id", "time", add_suffix("event").alias("event"))
+    """Upsert all of the topic's valid messages into a stand-in for the external store at once; return its rows."""
+    target = StandInStore(run_database(spark, "export") + ".user_events")
+    target.create(spark, reset=True)
+    target.upsert(external_sink.store_rows(parsed_messages(inputs.envelopes(spark, data_dir))))
+    return target.rows(spark)
+
+
+def stream_to_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into an emptied stand-in for the external store; return its rows."""
+    database = run_database(spark, "to_store")
+    target = StandInStore(f"{database}.user_events")
+    checkpoint = run_dir(spark, "to_store") + "/checkpoint"
+    external_sink.stream_to_store(spark, inputs.topic(data_dir), target, f"{database}.quarantine", checkpoint, reset=True)
+    return target.rows(spark)
+
+
+def enrich_with_stored_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic's events, each with its user's latest stored event before it."""
+    base = run_dir(spark, "enrich")
+    versioned = inputs.event_store(spark, data_dir)
+    return enrichment.enrich_stream(spark, inputs.topic(data_dir), versioned, base + "/out", base + "/checkpoint")
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then run its quarantine through the parser for comma-separated payloads."""
+    tables = _ingest_run(spark, data_dir, "reprocess")
+    return recovery.reprocess(spark, tables.store, tables.quarantine)
