@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.llm.tables import WHITESPACE, id_and_text, stored, text_or_empty
+from eventkeep.llm.tables import WHITESPACE, free_name, id_and_text, stored, text_or_empty
 
 
 def without_whitespace(text: Column) -> Column:
@@ -61,9 +61,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows with the same id and text, one."""
     kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
     kept = stored(kept, "kept")
-    marked = docs.withColumn("_normal", F.sha2(without_whitespace(text_or_empty()), 256))
-    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["_normal"] == kept["kept_text"])
+    digest = free_name(docs, "digest")
+    marked = docs.withColumn(digest, F.sha2(without_whitespace(text_or_empty()), 256))
+    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked[digest] == kept["kept_text"])
     rest = marked.join(kept, same, "left_semi")
     if not kept.groupBy("kept_id", "kept_text").count().where("count > 1").isEmpty():
-        rest = rest.dropDuplicates(["doc_id", "_normal"])
-    return rest.drop("_normal")
+        rest = rest.dropDuplicates(["doc_id", digest])
+    return rest.drop(digest)

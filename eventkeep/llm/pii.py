@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventkeep.llm.tables import free_name
+
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -26,11 +28,15 @@ _ROUNDS = 8
 _STEPS = 128
 _SHIFTS = 32
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*\.[A-Za-z]{2,24}"
-SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
+# Loops run over single characters or are possessive, so that no text, however long, overflows the stack.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,24}"
+SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\p{N})"
 PHONE = r"(?<![\p{N}+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\p{N})"
+#: Without a country code, a number is told by its area code: in brackets or after a 0.
+LOCAL_PHONE = r"(?<![\p{N}(.-])(?:\(\d{2,5}\) ?|0\d{1,4}[ /-])\d{3,4}[ .-]?\d{3,4}(?![ .-]?\p{N})"
 DATE = r"(?<![\p{N}-])\d{4}-\d{2}-\d{2}(?!-?\p{N})"
+SLASHED_DATE = r"(?<![\p{N}/])\d{2}/\d{2}/\d{4}(?!/?\p{N})"
 SOCIAL = r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?!-?\p{N})"
 #: Groups of digits beside each other, 13 digits or more, up to a value of another kind: cards are looked for inside.
 _OTHERS = "|".join((EMAIL, SECRET, ADDRESS, DATE, SOCIAL))
@@ -38,18 +44,15 @@ DIGIT_GROUPS = (
     r"(?<![\p{N}.-])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\p{N})"
     rf"(?:(?:-| (?!{_OTHERS}))\d{{1,19}}+(?!\p{{N}}))*+"
 )
-PATTERN = "|".join((EMAIL, SECRET, ADDRESS, PHONE, DATE, SOCIAL, DIGIT_GROUPS))
+PATTERN = "|".join((EMAIL, SECRET, ADDRESS, PHONE, LOCAL_PHONE, DATE, SLASHED_DATE, SOCIAL, DIGIT_GROUPS))
 _CARD_DIGITS = (13, 19)
 
-
-
 def permute(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
     """``text`` with every character of an alphabet permuted within it; others stay."""
 
     def shifted(half: Column, stream: Column) -> Column:
-        def shift(i: Column) -> Column:
-            char = F.substr(half, i, F.lit(1))
-            by = F.conv(F.substr(stream, F.pmod(i - 1, F.lit(_SHIFTS)) * 4 + 1, F.lit(4)), 16, 10).cast("int")
+        def shift(char: Column, i: Column) -> Column:
+            by = F.conv(F.substr(stream, F.pmod(i, F.lit(_SHIFTS)) * 4 + 1, F.lit(4)), 16, 10).cast("int")
             result = char
             for alphabet in alphabets:
                 at = F.instr(F.lit(alphabet), char)
@@ -57,13 +60,12 @@ def permute(text: Column, alphabets: tuple[str, ...], key: str) -> Column:
                 result = F.when(at > 0, moved).otherwise(result)
             return result
 
-        return F.when(F.length(half) == 0, half).otherwise(
-            F.array_join(F.transform(F.sequence(F.lit(1), F.length(half)), shift), "")
-        )
+        return F.when(F.length(half) == 0, half).otherwise(F.array_join(F.transform(F.split(half, ""), shift), ""))
 
     def turn(halves: Column, number: Column) -> Column:
         stream = F.sha2(F.concat_ws("|", F.lit(key), number, halves["right"]), 512)
-        return F.struct(halves["right"].alias("left"), shifted(halves["left"], stream).alias("right"))
+        moved = _bound(stream, lambda s: shifted(halves["left"], s))
+        return F.struct(halves["right"].alias("left"), moved.alias("right"))
 
     middle = F.floor(F.length(text) / 2).cast("int")
     halves = F.struct(F.substr(text, F.lit(1), middle).alias("left"), F.substr(text, middle + 1).alias("right"))
@@ -130,6 +132,24 @@ def date_pseudonym(value: Column, key: str) -> Column:
     return F.date_format(F.date_add(start, moved.cast("int")), "yyyy-MM-dd")
 
 
+def _day_first(value: Column) -> Column:
+    """``dd/MM/yyyy`` as ``yyyy-MM-dd``."""
+    return F.concat_ws("-", F.substr(value, F.lit(7), F.lit(4)), F.substr(value, F.lit(4), F.lit(2)), F.substr(value, F.lit(1), F.lit(2)))
+
+
+def slashed_date_pseudonym(value: Column, key: str) -> Column:
+    """Permuted as the same date written with dashes, so that both stay linked."""
+    new = date_pseudonym(_day_first(value), key)
+    return F.concat_ws("/", F.substr(new, F.lit(9), F.lit(2)), F.substr(new, F.lit(6), F.lit(2)), F.substr(new, F.lit(1), F.lit(4)))
+
+
+def local_phone_pseudonym(value: Column, key: str) -> Column:
+    """A leading 0 and the punctuation stay."""
+    zero = F.regexp_extract(value, r"^\(?0?", 0)
+    number = F.substr(value, F.length(zero) + 1)
+    return F.concat(zero, _refilled(number, permute(_digits(number), (DIGITS,), key)))
+
+
 def _valid_social(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000$")
 
@@ -197,12 +217,14 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value of one of the formats, or null if it fails its format's validation."""
     octets = F.forall(F.split(value, r"\."), lambda o: o.cast("int") <= 255)
     kinds = [
-        (value.contains("@"), F.lit(True), email_pseudonym),
+        (value.contains("@"), ~F.substring_index(value, "@", -1).contains(".."), email_pseudonym),
         (value.rlike("^[0-9a-fA-F]{32,}$"), F.lit(True), secret_pseudonym),
         (value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), octets, address_pseudonym),
         (value.startswith("+"), F.length(_digits(value)).between(8, 15), phone_pseudonym),
         (value.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(value).isNotNull() & (value >= "0001"), date_pseudonym),
+        (value.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(_day_first(value)).isNotNull() & (_day_first(value) >= "0001"), slashed_date_pseudonym),
         (value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _valid_social(value), social_pseudonym),
+        (value.rlike(r"^(\(|0)") & (F.length(_digits(value)) < _CARD_DIGITS[0]), F.lit(True), local_phone_pseudonym),
         (F.lit(True), _is_card(value), card_pseudonym),
     ]
     chosen = F.lit(None).cast("string")
@@ -213,7 +235,7 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def _replaced(match: Column, key: str) -> Column:
     """``(text, n)``: a match of :data:`PATTERN` with pseudonyms for the values in it, and their number."""
-    is_groups = match.rlike(r"^\d[\d -]{12,}$") & ~match.rlike(r"^\d{32,}$")
+    is_groups = match.rlike(r"^(?=(?:\D?\d){13})\d[\d -]+$") & ~match.rlike(r"^\d{32,}$")
     whole = F.array(F.struct(match.alias("text"), F.lit(True).alias("valid")))
     parts = F.when(is_groups, card_parts(match)).otherwise(whole)
     news = F.transform(parts, lambda p: F.struct(p["text"].alias("old"), F.when(p["valid"], pseudonym(p["text"], key)).alias("new")))
@@ -226,26 +248,28 @@ def _replaced(match: Column, key: str) -> Column:
     )
 
 
-def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
-    """The documents with pseudonyms in ``text`` and their number as ``n_pseudonyms``.
+def pseudonymise(docs: DataFrame, key: str, count_as: str | None = "n_pseudonyms") -> DataFrame:
+    """The documents with pseudonyms in ``text`` and their number in a new column ``count_as``, if any.
 
     All other columns stay, but for ``n_chars``, which follows the new text where one is
     changed. Null texts stay null and hold none; matches that fail validation stay as they are.
+    Repeated rows get the same pseudonyms; an empty table gives an empty result.
     """
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
+    new = free_name(docs, "new")
     matched = F.transform(found, lambda m: _replaced(m, key))
-    marked = docs.withColumn("_found", F.when(F.col("text").rlike(PATTERN), matched))
     between = F.split("text", PATTERN, -1)
-    joined = F.array_join(
-        F.zip_with(between, F.col("_found"), lambda t, m: F.concat(t, F.coalesce(m["text"], F.lit("")))), ""
-    )
-    changed = F.coalesce(F.aggregate("_found", F.lit(0), lambda n, m: n + m["n"]), F.lit(0))
-    result = marked.withColumns(
-        {"text": F.when(F.col("_found").isNotNull(), joined).otherwise(F.col("text")), "n_pseudonyms": changed}
-    )
+
+    def joined(values: Column) -> Column:
+        text = F.array_join(F.zip_with(between, values, lambda t, m: F.concat(t, F.coalesce(m["text"], F.lit("")))), "")
+        return F.struct(text.alias("text"), F.aggregate(values, F.lit(0), lambda n, m: n + m["n"]).alias("n"))
+
+    marked = docs.withColumn(new, F.when(F.col("text").rlike(PATTERN), _bound(matched, joined)))
+    count = F.coalesce(F.col(f"{new}.n"), F.lit(0))
+    changes = {"text": F.coalesce(F.col(f"{new}.text"), F.col("text"))}
+    if count_as:
+        changes[count_as] = count
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        result = result.withColumn(
-            "n_chars", F.when(F.col("n_pseudonyms") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars"))
-        )
-    return result.drop("_found")
+        length = F.length(F.col(f"{new}.text")).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(count > 0, length).otherwise(F.col("n_chars"))
+    return marked.withColumns(changes).drop(new)

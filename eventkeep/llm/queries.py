@@ -8,6 +8,7 @@ be compared without carrying the texts.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ PASSAGE_WORDS = 50
 COSINE = 0.95
 WINDOW_TOKENS = 4096
 END_ID = 2
-#: Settings that name the secret of the pseudonyms; set it to keep them unreadable.
+#: The setting that holds the secret of the pseudonyms; one secret keeps equal values linked across runs.
 KEY_SETTING = "eventkeep.pseudonym.key"
 
 
@@ -76,7 +77,8 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "documents")
+    """The session's secret; a random one where none is set, which links values within one run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
