@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data in their texts."""
-    return pii.pseudonymise(docs, queries.pseudonym_key(spark)).select(*docs.columns)
+    return pii.pseudonymise(docs, queries.pseudonym_key(spark), count_as=None)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
