@@ -1,100 +1,155 @@
 """Document quality from random-indexing word vectors and a small neural network.
 
-Every token has a fixed sparse random index vector; its word vector is the sum of the index
-vectors found beside it over all documents. A document is the mean of its tokens' word vectors.
-A two-layer network turns that into a probability, with a temperature set on held-back rows so
-that the probabilities mean what they say.
-
-Tokens are runs of letters, digits or symbols. They share a fixed number of vectors by hash, in
-separate ranges for words, words in capitals, symbols and numbers, so rare symbols are not
-drowned by words and the vectors' size does not grow with the corpus.
+Every word has a fixed sparse random index vector, and its word vector is the sum of the index
+vectors found beside it. A document is the mean of its words' unit vectors. A two-layer network
+turns that into a probability, with a temperature set on held-back rows so that the probabilities
+mean what they say.
+
+Words that several labelled documents use have their vectors in a table, summed over every
+document of the corpus. Any other word is rare among the texts that can be learned from; its vector
+is summed where it stands, over the document at hand, so no two words ever share one. A word is a
+run of letters, as written, or of symbols; numbers are told apart by their length.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventkeep.llm.tables import id_and_text, slices, stored, text_or_empty
+from eventkeep.llm.tables import free_name, id_and_text, slices, stored, text_or_empty
 
-#: Bound of the labelled sample that the network is fitted on.
+#: Bound of the labelled sample that the network is fitted on, and of the words in the table.
 MAX_LABELLED = 20000
+MAX_WORDS = 1 << 15
 DIMENSIONS = 48
-_WORDS, _CAPITALS, _SYMBOLS, _NUMBERS = 1024, 256, 512, 32
-TOKENS = _WORDS + _CAPITALS + _SYMBOLS + _NUMBERS
-_NONZERO = 6
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
+_CHUNK = 1 << 15
 _TOKEN = re.compile(r"[^\W\d_]+|\d+|(?:[^\w\s]|_)+")
+#: An index vector is the sum of one row of each part, chosen by 12 bits of the word's hash.
+_PARTS, _PART_BITS = 3, 12
 
 
-class TokenIds(dict):
-    """The number of each token's vector, worked out once per token."""
+class Codes(dict):
+    """Hashes of words, worked out once per word. No word has the code 0, which stands for a border."""
 
-    def __missing__(self, token: str) -> int:
+    def __missing__(self, word: str) -> int:
         if len(self) > _REMEMBERED:
             self.clear()
-        first, code = token[0], zlib.crc32(token.lower().encode())
-        if first.isalpha():
-            capitals = len(token) > 1 and token.isupper()
-            number = _WORDS + code % _CAPITALS if capitals else code % _WORDS
-        elif first.isdigit():
-            number = TOKENS - _NUMBERS + min(len(token), _NUMBERS) - 1
-        else:
-            number = _WORDS + _CAPITALS + code % _SYMBOLS
-        self[token] = number
-        return number
+        name = "0" * len(word) if word[0].isdigit() else word
+        self[word] = code = xxhash.xxh64_intdigest(name) >> 1 or 1
+        return code
 
     def of(self, text: bytes) -> np.ndarray:
-        tokens = _TOKEN.findall(text.decode())
-        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        words = _TOKEN.findall(text.decode())
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def index_vectors() -> np.ndarray:
+def _index_parts() -> np.ndarray:
     """Sparse random vectors of 1 and -1, the same in every run."""
     random = np.random.default_rng(7)
-    vectors = np.zeros((TOKENS, DIMENSIONS))
-    for row in vectors:
-        row[random.choice(DIMENSIONS, _NONZERO, replace=False)] = random.choice([-1, 1], _NONZERO)
+    parts = np.zeros((_PARTS, 1 << _PART_BITS, DIMENSIONS), np.float32)
+    for row in parts.reshape(-1, DIMENSIONS):
+        row[random.choice(DIMENSIONS, 2, replace=False)] = random.choice([-1, 1], 2)
+    return parts
+
+
+_INDEX = _index_parts()
+
+
+def index_vectors(codes: np.ndarray) -> np.ndarray:
+    vectors = sum(_INDEX[i][codes >> i * _PART_BITS & (1 << _PART_BITS) - 1] for i in range(_PARTS))
+    vectors[codes == 0] = 0
     return vectors
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """Unit word vectors from the neighbours of every token in every document."""
+def _summed(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes, how often each occurs, and the sum of its rows."""
+    order = np.argsort(codes, kind="stable")
+    found, first, counts = np.unique(codes[order], return_index=True, return_counts=True)
+    return found, counts, np.add.reduceat(rows[order], first) if len(found) else rows
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+@dataclass
+class Words:
+    """The table of word vectors: codes in order and their unit vectors."""
+
+    codes: np.ndarray
+    vectors: np.ndarray
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of codes in the table, and which ones are there."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return at, self.codes[at] == codes
+
+    def pooled(self, codes: np.ndarray) -> np.ndarray:
+        """The mean vector of a text's words; zeros for a text without any."""
+        at, known = self.find(codes)
+        places, counts = np.unique(at[known], return_counts=True)
+        total = counts @ self.vectors[places] if len(places) else np.zeros(DIMENSIONS)
+        others = np.flatnonzero(~known)
+        if len(others):
+            beside = np.pad(codes, 1)
+            _, counts, sums = _summed(codes[others], index_vectors(beside[others]) + index_vectors(beside[others + 2]))
+            total = total + counts @ _unit(sums)
+        return total / max(len(codes), 1)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(label, text)`` of at most ``MAX_LABELLED`` documents, chosen by a hash of their ids."""
+    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED), "labelled")
+    # The sample's size is bounded, so it can be broadcast.
+    texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    return stored(texts.select(F.col("label").cast("double"), "text"), "labelled_texts")
+
+
+def word_vectors(docs: DataFrame, sample: DataFrame) -> Words:
+    """Vectors of the words that most texts of the sample use, two at least, from all documents."""
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
+        for _, texts in slices(batches):
+            found, counts = np.unique(np.concatenate([np.unique(codes.of(text)) for text in texts]), return_counts=True)
+            yield pa.record_batch([pa.array(found), pa.array(counts)], ["code", "texts"])
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, beside = TokenIds(), np.zeros(TOKENS * TOKENS, np.int64)
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, sums = Codes(), np.zeros((len(words.codes), DIMENSIONS), np.float64)
         for _, texts in slices(batches):
-            for text in texts:
-                tokens = ids.of(text)
-                np.add.at(beside, tokens[:-1] * TOKENS + tokens[1:], 1)
-        beside = beside.reshape(TOKENS, TOKENS)
-        sums = (beside + beside.T) @ index_vectors()
+            line = np.concatenate([part for text in texts for part in ([0], codes.of(text))] + [[0]]).astype(np.int64)
+            for start in range(1, len(line) - 1, _CHUNK):
+                stop = min(start + _CHUNK, len(line) - 1)
+                vectors = index_vectors(line[start - 1 : stop + 1])
+                at, known = words.find(line[start:stop])
+                found, _, added = _summed(at[known], (vectors[:-2] + vectors[2:])[known])
+                sums[found] += added
         rows = np.flatnonzero(np.abs(sums).sum(axis=1))
         for start in range(0, len(rows), 4096):
             part = rows[start : start + 4096]
-            values = pa.array(sums[part].tolist(), pa.list_(pa.float64()))
-            yield pa.record_batch({"token": pa.array(part, pa.int64()), "sums": values})
-
-    parts = id_and_text(docs).mapInArrow(counted, "token long, sums array<double>")
-    totals = parts.groupBy("token").agg(*(F.sum(F.col("sums")[i]).alias(f"d{i}") for i in range(DIMENSIONS)))
-    vectors = np.zeros((TOKENS, DIMENSIONS))
-    for row in totals.collect():
-        vectors[row["token"]] = row[1:]
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+            yield pa.record_batch([pa.array(part), pa.array(sums[part].tolist(), pa.list_(pa.float64()))], ["word", "sums"])
 
-
-def pooled(text: bytes, ids: TokenIds, vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector of a text; zeros for one without tokens."""
-    counts = np.bincount(ids.of(text), minlength=TOKENS)
-    return counts @ vectors / max(counts.sum(), 1)
+    counts = sample.mapInArrow(used, "code long, texts long").groupBy("code").agg(F.sum("texts").alias("texts")).where("texts > 1")
+    chosen = counts.orderBy(F.desc("texts"), "code").limit(MAX_WORDS).toArrow().column("code").to_numpy()
+    words = Words(np.sort(chosen), np.zeros((len(chosen), DIMENSIONS)))
+    parts = id_and_text(docs).mapInArrow(summed, "word long, sums array<double>")
+    totals = parts.groupBy("word").agg(*(F.sum(F.col("sums")[i]).alias(f"d{i}") for i in range(DIMENSIONS))).toArrow()
+    if totals.num_rows:
+        columns = [column.to_numpy() for column in totals.columns]
+        words.vectors[columns[0]] = np.stack(columns[1:], axis=1)
+    return Words(words.codes, _unit(words.vectors).astype(np.float32))
 
 
 @dataclass
@@ -157,46 +212,63 @@ def fit_network(x: np.ndarray, y: np.ndarray, units: int = 24, epochs: int = 60,
     return net
 
 
-def train(docs: DataFrame, labels: DataFrame, vectors: np.ndarray) -> Network | float:
-    """A network fitted on documents and ``labels(doc_id, label)`` of 0 and 1.
+@dataclass
+class Model:
+    """Word vectors and a network, or a constant score where one class is missing."""
+
+    words: Words
+    network: Network | float
+
+    def scores(self, texts: list[np.ndarray]) -> np.ndarray:
+        if isinstance(self.network, float):
+            return np.full(len(texts), self.network)
+        return self.network.probabilities(np.array([self.words.pooled(codes) for codes in texts]))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """A model from all documents and ``labels(doc_id, label)`` of 0 and 1.
 
-    At most ``MAX_LABELLED`` labelled documents are used, in the order of a hash of their ids.
-    Where one class is missing, the answer is a constant score instead.
+    Of a document labelled twice the greater label counts. Repeated rows are learned from as often
+    as they stand there. Without labels of both kinds, the score is the only one's, or 1.
     """
-    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED), "labelled")
+    sample = labelled_texts(docs, labels)
+    words = word_vectors(docs, sample)
 
     def vectorised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TokenIds()
-        for batch in batches:
-            means = [pooled(t.encode(), ids, vectors).tolist() for t in batch.column("text").to_pylist()]
-            yield pa.record_batch({"label": batch.column("label"), "x": pa.array(means, pa.list_(pa.float64()))})
-
-    # The labelled sample's size is bounded above, so it can be broadcast.
-    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select(F.col("label").cast("double"), "text")
-    rows = sample.mapInArrow(vectorised, "label double, x array<double>").collect()
-    rows.sort()
+        codes = Codes()
+        for given, texts in slices(batches):
+            means = [words.pooled(codes.of(text)).tolist() for text in texts]
+            yield pa.record_batch([pa.array(given), pa.array(means, pa.list_(pa.float64()))], ["label", "x"])
+
+    rows = sorted(sample.mapInArrow(vectorised, "label double, x array<double>").collect())
     y = np.array([row["label"] for row in rows])
     if len(set(y)) < 2:
-        return float(y[0]) if len(y) else 1.0
-    return fit_network(np.array([row["x"] for row in rows]), y)
+        return Model(words, float(y[0]) if len(y) else 1.0)
+    return Model(words, fit_network(np.array([row["x"] for row in rows]), y))
 
 
-def score(docs: DataFrame, vectors: np.ndarray, network: Network | float) -> DataFrame:
-    """``(doc_id, score)``: the probability that each whole text is good. Null texts count as empty."""
-    return with_score(id_and_text(docs), vectors, network, "score").select("doc_id", "score")
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``(doc_id, score)``: the probability that each whole text is good.
 
+    Null texts count as empty. Every row is answered, repeated or not; an empty table gives an
+    empty result.
+    """
+    return with_score(id_and_text(docs), model, "score").select("doc_id", "score")
 
-def with_score(docs: DataFrame, vectors: np.ndarray, network: Network | float, name: str) -> DataFrame:
+
+def with_score(docs: DataFrame, model: Model, name: str) -> DataFrame:
     """``docs`` with every row's score in a new column, so that no join by id is needed."""
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = TokenIds()
+        codes = Codes()
         for texts in batches:
-            if isinstance(network, float):
-                yield pd.Series(np.full(len(texts), network))
-            else:
-                yield pd.Series(network.probabilities(np.array([pooled(t.encode(), ids, vectors) for t in texts])))
+            yield pd.Series(model.scores([codes.of(text.encode()) for text in texts]))
 
     return docs.withColumn(name, scored(text_or_empty()))
+
+
+def keep_good(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
+    """The documents whose score reaches ``threshold``, with their own columns."""
+    name = free_name(docs, "score")
+    return with_score(docs, model, name).where(F.col(name) >= threshold).drop(name)

@@ -28,7 +28,7 @@ from eventkeep.llm import (
     toxicity,
     vectors,
 )
-from eventkeep.llm.tables import documents, id_and_text, training_split
+from eventkeep.llm.tables import WHITESPACE, documents, id_and_text, text_or_empty, training_split
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -112,9 +112,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
-    vectors = quality.word_vectors(docs)
-    network = quality.train(docs, learned_labels(spark, data_dir, "quality"), vectors)
-    return _predictions(quality.score(docs, vectors, network), GOOD_FROM)
+    model = quality.learn(docs, learned_labels(spark, data_dir, "quality"))
+    return _predictions(quality.score(docs, model), GOOD_FROM)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +134,18 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     held_out = training_split(F.col("doc_id"), MODEL_FOLDS, MODEL_HELD_OUT)
     model = katz.train(id_and_text(docs).where(~held_out))
-    if model is None:  # no text to learn from
-        unknown = "bigint n_tokens, bigint n_known, bigint train_tokens, double base_score, double score".split(", ")
-        return docs.select("doc_id", held_out.alias("held_out"), *(F.lit(None).cast(t).alias(n) for t, n in map(str.split, unknown)))
+    if model is None:  # With no text to learn from, every token is the one unseen word, and certain.
+        words = F.size(F.filter(F.split(text_or_empty(), WHITESPACE + "+"), lambda w: w != ""))
+        none, certain = F.lit(0).cast("long"), F.lit(0.0)
+        return docs.select(
+            "doc_id",
+            held_out.alias("held_out"),
+            (words + 1).cast("long").alias("n_tokens"),
+            none.alias("n_known"),
+            none.alias("train_tokens"),
+            certain.alias("base_score"),
+            certain.alias("score"),
+        )
     return katz.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -178,8 +178,7 @@ def test_classifiers_tell_held_out_rows_apart(spark):
     scores = _rows(toxicity.score(docs, toxicity.train(docs, known, 0.2)))
     assert np.mean([(scores[i]["score"] >= 0.5) == toxic[i] for i in range(300, 600)]) > 0.97
     labels = spark.createDataFrame([(i, int(not bad[i])) for i in range(300)], "doc_id long, label int")
-    learned = quality.word_vectors(docs)
-    scores = _rows(quality.score(docs, learned, quality.train(docs, labels, learned)))
+    scores = _rows(quality.score(docs, quality.learn(docs, labels)))
     assert np.mean([(scores[i]["score"] >= 0.3) == (not bad[i]) for i in range(300, 600)]) > 0.97
     assert all(0 <= scores[i]["score"] <= 1 for i in (900, 901))
 
@@ -193,6 +192,7 @@ def test_empty_tables_give_empty_results(spark):
         pii.pseudonymise(none, "k"),
         packing.pack_documents(none, queries.tokenizer_json("word_bpe_49k.json"), 2),
         toxicity.score(none, toxicity.train(none, none.select("doc_id"), 0.1)),
+        quality.score(none, quality.learn(none, none.selectExpr("doc_id", "1 as label"))),
         vectors.find_similar(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ]
     assert all(df.isEmpty() for df in results)
