@@ -8,7 +8,6 @@ written to the shared folder and read back, so a lost executor never costs more
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventkeep.llm import exact_dedup, packing, pii, quality, queries, simhash
 from eventkeep.llm.tables import documents, stored
@@ -16,10 +15,8 @@ from eventkeep.llm.tables import documents, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score reaches the threshold; rows without an id are judged as well."""
-    vectors = quality.word_vectors(docs)
-    network = quality.train(docs, queries.learned_labels(spark, data_dir, "quality"), vectors)
-    marked = quality.with_score(docs, vectors, network, "_quality")
-    return marked.where(F.col("_quality") >= queries.GOOD_FROM).drop("_quality")
+    model = quality.learn(docs, queries.learned_labels(spark, data_dir, "quality"))
+    return quality.keep_good(docs, model, queries.GOOD_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
