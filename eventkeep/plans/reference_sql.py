@@ -468,6 +468,41 @@ SELECT user_id, time, event FROM spared
 QUALIFY row_number() OVER (PARTITION BY user_id, time ORDER BY batch_id DESC, partition DESC, "offset" DESC) = 1
 """
 
+# Users active on each day and in the seven and thirty days ending with it.
+ROLLING_ACTIVE_USERS = CURRENT_ROWS + """,
+days AS (SELECT DISTINCT user_id, time::DATE AS day FROM cur)
+SELECT d.day, count(DISTINCT u.user_id) FILTER (u.day = d.day) AS users_1d,
+       count(DISTINCT u.user_id) FILTER (u.day > d.day - 7) AS users_7d, count(DISTINCT u.user_id) AS users_30d
+FROM (SELECT DISTINCT day FROM days) d JOIN days u ON u.day <= d.day AND u.day > d.day - 30
+GROUP BY d.day
+"""
+
+# Users reaching each step of a checkout, one join per step.
+CHECKOUT_FUNNEL = CURRENT_ROWS + """,
+s1 AS (SELECT user_id, min(time) AS reached FROM cur WHERE event = 'page_view event' GROUP BY ALL),
+s2 AS (SELECT user_id, s1.reached AS previous, min(time) AS reached FROM cur JOIN s1 USING (user_id) WHERE event = 'add_to_cart event' AND time > s1.reached GROUP BY ALL),
+s3 AS (SELECT user_id, s2.reached AS previous, min(time) AS reached FROM cur JOIN s2 USING (user_id) WHERE event = 'checkout_start event' AND time > s2.reached GROUP BY ALL),
+s4 AS (SELECT user_id, s3.reached AS previous, min(time) AS reached FROM cur JOIN s3 USING (user_id) WHERE event = 'checkout_complete event' AND time > s3.reached GROUP BY ALL)
+SELECT 1 AS step, 'page_view event' AS event, count(*) AS users, NULL::DOUBLE AS mean_seconds FROM s1
+UNION ALL SELECT 2, 'add_to_cart event', count(*), avg(epoch_us(reached) - epoch_us(previous)) / 1e6 FROM s2
+UNION ALL SELECT 3, 'checkout_start event', count(*), avg(epoch_us(reached) - epoch_us(previous)) / 1e6 FROM s3
+UNION ALL SELECT 4, 'checkout_complete event', count(*), avg(epoch_us(reached) - epoch_us(previous)) / 1e6 FROM s4
+"""
+
+# Offsets to read, per partition, to replay each day of the topic.
+DAILY_REPLAY_RANGES = """
+WITH msg AS (
+  SELECT DISTINCT partition, "offset", timezone('UTC', timestamp)::DATE AS day FROM topic_messages WHERE topic = 'activity.events'),
+ranges AS (
+  SELECT d.partition, d.day, min(m."offset") AS start_offset,
+         coalesce(min(m."offset") FILTER (m.day > d.day), (SELECT max("offset") + 1 FROM msg WHERE partition = d.partition)) AS end_offset
+  FROM (SELECT DISTINCT partition, day FROM msg) d JOIN msg m ON m.partition = d.partition AND m.day >= d.day
+  GROUP BY d.partition, d.day)
+SELECT r.*, count(m."offset") AS messages
+FROM ranges r LEFT JOIN msg m ON m.partition = r.partition AND m."offset" >= start_offset AND m."offset" < end_offset
+GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "envelope_decode": ENVELOPES_DECODED,
@@ -528,4 +563,7 @@ BY_QUERY = {
     "reprocess_quarantine": RECHECKED_MESSAGES,
     "compact_store_in_place": COMPACTED_VERSIONS,
     "erase_users_on_tombstone": TABLE_AFTER_ERASURE,
+    "rolling_active_users": ROLLING_ACTIVE_USERS,
+    "checkout_funnel": CHECKOUT_FUNNEL,
+    "daily_replay_ranges": DAILY_REPLAY_RANGES,
 }

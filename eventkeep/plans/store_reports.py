@@ -9,8 +9,9 @@ aggregates that only need the set of keys (first and last times) skip it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkeep.functions.text import encode_delimited
@@ -28,6 +29,12 @@ RANGE_TO = dt.datetime(2024, 6, 11, tzinfo=dt.timezone.utc)
 # Default number of newest events kept per user.
 LATEST_K = 10
 
+# Days over which active users are counted.
+ACTIVE_SPANS = (1, 7, 30)
+
+# Stored events from viewing a page to a completed checkout.
+CHECKOUT_STEPS = ("page_view event", "add_to_cart event", "checkout_start event", "checkout_complete event")
+
 # Default user of the single-user timeline.
 TIMELINE_USER = "user_id:1"
 
@@ -115,6 +122,67 @@ def first_seen_daily(versioned: DataFrame) -> DataFrame:
     return per_day.withColumn("cumulative_users", F.sum("new_users").over(running))
 
 
+def rolling_active(versioned: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -> DataFrame:
+    """Distinct users active on each day with any activity, and within each span of days ending with it.
+
+    After a day of activity a user counts for the length of the span, or until their next active
+    day. Each such stretch adds one user where it begins and takes one away where it ends, so a
+    running total over the per-day sums, which are few, gives every count without listing a user
+    once per day of the span.
+    """
+    days = versioned.select("user_id", utc_date("time").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    stretches = days.withColumn("following", following)
+    begin = F.struct(F.col("day"), F.lit(1).alias("active"), *(F.lit(1).alias(f"span_{n}") for n in spans))
+    ends = [
+        F.struct(
+            F.least(F.date_add("day", n), "following").alias("day"),
+            F.lit(0).alias("active"),
+            *(F.lit(-1 if n == other else 0).alias(f"span_{other}") for other in spans),
+        )
+        for n in spans
+    ]
+    changes = stretches.select(F.inline(F.array(begin, *ends))).groupBy("day").agg(
+        F.sum("active").alias("active"), *(F.sum(f"span_{n}").alias(f"span_{n}") for n in spans)
+    )
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.select("day", "active", *(F.sum(f"span_{n}").over(until).alias(f"users_{n}d") for n in spans))
+    return totals.where(F.col("active") > 0).drop("active")
+
+
+def funnel(current: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS) -> DataFrame:
+    """How many users reach each of ``steps`` in order, and the mean seconds since the step before.
+
+    A step is reached at the user's first event of that name after they reached the one before.
+    A user's events are first reduced day by day to the steps they would add for every number of
+    steps already done, and the days are then chained. No task holds more than one day of a
+    user's events, however active the user is.
+    """
+    names, nothing = F.array(*map(F.lit, steps)), F.array().cast("array<timestamp>")
+
+    def added(done: int) -> Column:
+        def advance(reached: Column, row: Column) -> Column:
+            is_next = F.get(names, F.size(reached) + done) == row["event"]
+            return F.when(is_next, F.array_append(reached, row["time"])).otherwise(reached)
+
+        return F.aggregate("rows", nothing, advance)
+
+    rows = F.array_sort(F.collect_list(F.struct("time", "event")))
+    by_day = current.where(F.col("event").isin(*steps)).groupBy("user_id", utc_date("time").alias("day")).agg(rows.alias("rows"))
+    by_day = by_day.select("user_id", F.struct("day", F.array(*map(added, range(len(steps)))).alias("added")).alias("day"))
+    days = by_day.groupBy("user_id").agg(F.array_sort(F.collect_list("day")).alias("days"))
+    chained = F.aggregate("days", nothing, lambda reached, day: F.concat(reached, F.coalesce(F.get(day["added"], F.size(reached)), nothing)))
+    reached = days.select(chained.alias("at"))
+
+    def summary(i: int) -> Column:
+        users = F.count(F.get("at", F.lit(i)))
+        taken = F.unix_micros(F.get("at", F.lit(i))) - F.unix_micros(F.get("at", F.lit(i - 1))) if i else F.lit(None).cast("long")
+        mean = F.avg(taken) / 1e6
+        return F.struct(F.lit(i + 1).alias("step"), F.lit(steps[i]).alias("event"), users.alias("users"), mean.alias("mean_seconds"))
+
+    return reached.agg(F.array(*map(summary, range(len(steps)))).alias("steps")).select(F.inline("steps"))
+
+
 def encoded_current(current: DataFrame) -> DataFrame:
     """Current rows serialised as UTF-8 payloads ``user;time;event``."""
     return current.select("user_id", "time", encode_delimited("user_id", "time", "event").alias("value"))
@@ -224,3 +292,12 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     active = weeks.join(cohorts, "user_id").groupBy("cohort_week", since).agg(F.count("*").alias("active_users"))
     return active.join(sizes, "cohort_week").select("cohort_week", "weeks_since", "active_users", "cohort_users")
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored key is current, so the versions need not be reduced first."""
+    return rolling_active(inputs.event_store(spark, data_dir))
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel(current_rows(inputs.event_store(spark, data_dir)))

@@ -7,7 +7,10 @@ columns, so everything downstream is shared.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +49,41 @@ def kafka_options(topic: Topic, starting: str = "earliest") -> dict[str, str]:
     }
 
 
+#: Offsets ``[start, end)`` to read by partition; None stands for the earliest and the latest message.
+Ranges = Mapping[int, tuple[int | None, int | None]]
+
+
+def range_options(topic: Topic, ranges: Ranges) -> dict[str, str]:
+    """Batch reader options that read only ``ranges`` of one topic from its broker."""
+    starts = {str(p): -2 if start is None else start for p, (start, _) in ranges.items()}
+    ends = {str(p): -1 if end is None else end for p, (_, end) in ranges.items()}
+    return {
+        "kafka.bootstrap.servers": topic.servers or "",
+        "assign": json.dumps({topic.name: sorted(ranges)}),
+        "startingOffsets": json.dumps({topic.name: starts}),
+        "endingOffsets": json.dumps({topic.name: ends}),
+        **topic.options,
+    }
+
+
+def read_ranges(spark: SparkSession, topic: Topic, ranges: Ranges) -> DataFrame:
+    """The messages of one topic within ``ranges``, as a bounded batch; other partitions are not read.
+
+    On an archive the bounds are filters on ``partition`` and ``offset`` that reach the scan.
+    """
+    if topic.servers is not None and ranges:
+        return spark.read.format("kafka").options(**range_options(topic, ranges)).load().select(*ENVELOPE.names)
+    if topic.servers is not None:
+        return spark.createDataFrame([], ENVELOPE)
+    within = F.lit(False)
+    for partition, (start, end) in sorted(ranges.items()):
+        bounds = [F.col("partition") == partition]
+        bounds += [F.col("offset") >= start] if start is not None else []
+        bounds += [F.col("offset") < end] if end is not None else []
+        within = within | reduce(lambda a, b: a & b, bounds)
+    return read_topic(spark, topic).where(within)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file, on whatever file system it lies."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -41,6 +41,9 @@ JOBS = {
     "time_range_scan": store_reports.time_range_scan,
     "user_event_gaps": store_reports.user_event_gaps,
     "first_seen_users_daily": store_reports.first_seen_users_daily,
+    "rolling_active_users": store_reports.rolling_active_users,
+    "checkout_funnel": store_reports.checkout_funnel,
+    "daily_replay_ranges": offsets.daily_replay_ranges,
     "encode_delimited": store_reports.encode_delimited_job,
     "consumer_lag_by_partition": offsets.consumer_lag_by_partition,
     "resume_backlog": offsets.resume_backlog,

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import functions as F
 
 from eventkeep.operators.messages import parsed_messages
-from eventkeep.plans.offsets import lag_at_commits, query_log, resume_points
+from eventkeep.plans.offsets import daily_ranges, lag_at_commits, query_log, resume_points
 from eventkeep.schema import ENVELOPE, OFFSET_LOG
 from eventkeep.sources import store
-from eventkeep.sources.topic import Topic, publish, read_topic
+from eventkeep.sources.topic import Topic, publish, range_options, read_ranges, read_topic
 from eventkeep.streaming import archive, ingest
 
 NOON = dt.datetime(2024, 6, 1, 12)
@@ -84,7 +85,8 @@ def test_every_batch_goes_to_the_external_store_once_per_key(spark, tmp_path):
     ingest.process_batch(
         parsed_messages(_envelopes(spark, rows)), 0, tables, export=lambda df: df.write.mode("append").parquet(sent)
     )
-    assert [tuple(r) for r in spark.read.parquet(sent).collect()] == [("a", NOON, "it's event")]
+    # The version (batch, partition, offset) goes along, so that the store can order the writes.
+    assert [tuple(r) for r in spark.read.parquet(sent).collect()] == [("a", NOON, "it's event", 0, 0, 1)]
     assert store.scan(spark, tables.store).count() == 1
 
 
@@ -94,3 +96,39 @@ def test_lag_at_a_commit_counts_messages_of_that_moment(spark):
     commits = spark.createDataFrame([("q", 1, "t", 0, 0, 1, NOON, NOON + 2 * minute)], OFFSET_LOG)
     row = lag_at_commits(spark.createDataFrame(rows, ENVELOPE), commits).first()
     assert (row["log_end"], row["lag"]) == (3, 2)
+
+
+def test_a_broker_is_asked_for_ranges_of_named_partitions_only():
+    options = range_options(Topic("t", servers="broker:9092"), {1: (5, 9), 0: (None, None)})
+    assert json.loads(options["assign"]) == {"t": [0, 1]}
+    assert json.loads(options["startingOffsets"]) == {"t": {"0": -2, "1": 5}}
+    assert json.loads(options["endingOffsets"]) == {"t": {"0": -1, "1": 9}}
+    assert "subscribe" not in options
+
+
+def test_resuming_a_topic_reads_only_what_follows_the_last_commit(spark, tmp_path):
+    rows = [("t", p, i, _event(f"u{p}", i)) for p in range(3) for i in range(4)]
+    _envelopes(spark, rows).write.parquet(f"{tmp_path}/topic")
+    topic, tables = Topic("t", archive=f"{tmp_path}/topic"), _tables()
+    ingest.bootstrap(spark, tables, reset=True)
+    log = [("q", 0, "t", 0, 0, 3, NOON, NOON), ("q", 0, "t", 1, 0, 4, NOON, NOON)]
+    spark.createDataFrame(log, OFFSET_LOG).write.insertInto(tables.offsets)
+    for _ in range(2):
+        ingest.resume_topic(spark, topic, tables, "q", partitions=3)
+        written = spark.table(tables.store).select("partition", "offset").collect()
+        assert sorted(map(tuple, written)) == [(0, 3), (2, 0), (2, 1), (2, 2), (2, 3)]
+    assert read_ranges(spark, topic, {}).count() == 0
+
+
+def test_days_are_replayed_by_ranges_that_hold_every_message_once(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    # The second day's first message arrives before the first day's last; the third day is all before that.
+    dated = [(0, 0), (1, 2), (2, 1), (3, 0), (4, 3)]
+    rows = [(None, b"", "t", 0, o, NOON + d * day, 0) for o, d in dated + dated[:2]]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/topic")
+    topic = Topic("t", archive=f"{tmp_path}/topic")
+    ranges = daily_ranges(read_topic(spark, topic)).orderBy("day").collect()
+    assert [(r["start_offset"], r["end_offset"], r["messages"]) for r in ranges] == [(0, 1, 1), (1, 1, 0), (1, 4, 3), (4, 5, 1)]
+    for r in ranges:
+        replayed = read_ranges(spark, topic, {r["partition"]: (r["start_offset"], r["end_offset"])})
+        assert replayed.select("offset").distinct().count() == r["messages"]
