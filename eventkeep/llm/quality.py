@@ -31,7 +31,7 @@ MAX_LABELLED = 20000
 MAX_WORDS = 1 << 15
 DIMENSIONS = 48
 _REMEMBERED = 300_000
-_CHUNK = 1 << 15
+_CHUNK = 1 << 20
 _TOKEN = re.compile(r"[^\W\d_]+|\d+|(?:[^\w\s]|_)+")
 #: An index vector is the sum of one row of each part, chosen by 12 bits of the word's hash.
 _PARTS, _PART_BITS = 3, 12
@@ -62,19 +62,18 @@ def _index_parts() -> np.ndarray:
 
 
 _INDEX = _index_parts()
+#: Where each row of a part has its two entries; those of -1 are counted ``DIMENSIONS`` further on.
+_ENTRIES = np.nonzero(np.concatenate([_INDEX > 0, _INDEX < 0], axis=2))[2].reshape(_PARTS, -1, 2).transpose(0, 2, 1)
 
 
-def index_vectors(codes: np.ndarray) -> np.ndarray:
-    vectors = sum(_INDEX[i][codes >> i * _PART_BITS & (1 << _PART_BITS) - 1] for i in range(_PARTS))
-    vectors[codes == 0] = 0
-    return vectors
-
-
-def _summed(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct codes, how often each occurs, and the sum of its rows."""
-    order = np.argsort(codes, kind="stable")
-    found, first, counts = np.unique(codes[order], return_index=True, return_counts=True)
-    return found, counts, np.add.reduceat(rows[order], first) if len(found) else rows
+def add_neighbours(sums: np.ndarray, words: np.ndarray, beside: np.ndarray) -> None:
+    """Add the index vectors of the codes ``beside`` to the rows ``words`` of ``sums``, by their few entries."""
+    inside = beside != 0
+    rows, beside, width = words[inside] * 2 * DIMENSIONS, beside[inside], 2 * DIMENSIONS
+    entries = [rows + slots[beside >> i * _PART_BITS & (1 << _PART_BITS) - 1] for i, part in enumerate(_ENTRIES) for slots in part]
+    times = np.bincount(np.concatenate(entries), minlength=len(sums) * width).reshape(-1, width)
+    sums += times[:, :DIMENSIONS]
+    sums -= times[:, DIMENSIONS:]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -102,8 +101,10 @@ class Words:
         total = counts @ self.vectors[places] if len(places) else np.zeros(DIMENSIONS)
         others = np.flatnonzero(~known)
         if len(others):
-            beside = np.pad(codes, 1)
-            _, counts, sums = _summed(codes[others], index_vectors(beside[others]) + index_vectors(beside[others + 2]))
+            _, words, counts = np.unique(codes[others], return_inverse=True, return_counts=True)
+            sums = np.zeros((len(counts), DIMENSIONS))
+            beside = np.concatenate([[0], codes, [0]])
+            add_neighbours(sums, np.concatenate([words, words]), np.concatenate([beside[others], beside[others + 2]]))
             total = total + counts @ _unit(sums)
         return total / max(len(codes), 1)
 
@@ -132,10 +133,10 @@ def word_vectors(docs: DataFrame, sample: DataFrame) -> Words:
             line = np.concatenate([part for text in texts for part in ([0], codes.of(text))] + [[0]]).astype(np.int64)
             for start in range(1, len(line) - 1, _CHUNK):
                 stop = min(start + _CHUNK, len(line) - 1)
-                vectors = index_vectors(line[start - 1 : stop + 1])
                 at, known = words.find(line[start:stop])
-                found, _, added = _summed(at[known], (vectors[:-2] + vectors[2:])[known])
-                sums[found] += added
+                places = np.flatnonzero(known) + start
+                add_neighbours(sums, at[known], line[places - 1])
+                add_neighbours(sums, at[known], line[places + 1])
         rows = np.flatnonzero(np.abs(sums).sum(axis=1))
         for start in range(0, len(rows), 4096):
             part = rows[start : start + 4096]
