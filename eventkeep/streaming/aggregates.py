@@ -6,8 +6,8 @@ row. Late events therefore update old windows instead of being dropped. The wate
 variant closes windows instead and drops events that arrive after the watermark.
 
 Archive copies of a message must count once. On a broker every (partition, offset) is
-unique and ``dedupe=False`` skips the work; on an archive, copies are removed with
-streaming state keyed by (topic, partition, offset), which grows with the number of messages.
+unique and ``dedupe=False`` skips the work; on an archive, copies are removed with one bit
+of streaming state per message (see :mod:`eventkeep.streaming.copies`).
 """
 
 from __future__ import annotations
@@ -17,29 +17,28 @@ from pyspark.sql import functions as F
 
 from eventkeep.functions.timestamps import utc_truncate
 from eventkeep.operators.keyed import last_write_wins
-from eventkeep.operators.messages import parsed_messages
-from eventkeep.sources.topic import Topic, read_topic
+from eventkeep.streaming.copies import MESSAGE, drop_copies
 from eventkeep.streaming.runner import start
 
 
-def distinct_stream(stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per (topic, partition, offset) of a message stream (see module doc)."""
-    return stream.dropDuplicates(["topic", "partition", "offset"]) if dedupe else stream
-
-
-def hourly_event_counts(parsed: DataFrame) -> DataFrame:
+def hourly_event_counts(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid messages per event-time hour (UTC) and event name, without a watermark."""
-    valid = parsed.where(F.col("error").isNull())
-    return valid.groupBy(utc_truncate("time", 3600).alias("window_start"), "event").agg(
-        F.count(F.lit(1)).alias("messages")
+    valid = parsed.where(F.col("error").isNull()).select(
+        *MESSAGE, utc_truncate("time", 3600).alias("window_start"), "event"
     )
+    messages = drop_copies(valid) if dedupe else valid
+    return messages.groupBy("window_start", "event").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def minute_throughput(parsed: DataFrame) -> DataFrame:
+def minute_throughput(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages, payload bytes and invalid messages per partition and broker-time minute."""
-    return parsed.groupBy("partition", utc_truncate("timestamp", 60).alias("minute")).agg(
+    sized = parsed.select(
+        *MESSAGE, utc_truncate("timestamp", 60).alias("minute"), F.octet_length("value").alias("size"), "error"
+    )
+    messages = drop_copies(sized) if dedupe else sized
+    return messages.groupBy("partition", "minute").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("payload_bytes"),
         F.count(F.col("error")).alias("invalid"),
     )
 
@@ -79,9 +78,3 @@ def run_update_aggregate(spark: SparkSession, aggregate: DataFrame, keys: list[s
 def final_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Latest row per key of an update-mode output folder."""
     return last_write_wins(spark.read.parquet(path), keys, ["batch_id"])
-
-
-def stream_messages(spark: SparkSession, topic: Topic, dedupe: bool = True) -> DataFrame:
-    """The parsed topic stream, one row per message."""
-    raw = read_topic(spark, topic, stream=True)
-    return parsed_messages(distinct_stream(raw, dedupe))

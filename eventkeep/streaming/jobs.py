@@ -16,6 +16,7 @@ from eventkeep.sources import store
 from eventkeep.sources.external import StandInStore
 from eventkeep.sources.topic import read_topic
 from eventkeep.streaming import aggregates, archive, enrichment, external_sink, ingest, recovery
+from eventkeep.streaming.copies import drop_copies
 from eventkeep.streaming.row_sink import BatchFileWriter, write_rows
 from eventkeep.streaming.runner import start
 from eventkeep.schema import EVENT
@@ -45,7 +46,7 @@ def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per event-time hour and event; the final state after all input."""
     base = run_dir(spark, "event_counts")
-    parsed = aggregates.stream_messages(spark, inputs.topic(data_dir))
+    parsed = parsed_messages(read_topic(spark, inputs.topic(data_dir), stream=True))
     return aggregates.run_update_aggregate(
         spark, aggregates.hourly_event_counts(parsed), ["window_start", "event"], base + "/out", base + "/checkpoint", "event_counts_hourly"
     ).select("window_start", "event", "messages")
@@ -54,7 +55,7 @@ def event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_throughput_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running throughput per partition and broker minute; the final state after all input."""
     base = run_dir(spark, "throughput")
-    parsed = aggregates.stream_messages(spark, inputs.topic(data_dir))
+    parsed = parsed_messages(read_topic(spark, inputs.topic(data_dir), stream=True))
     return aggregates.run_update_aggregate(
         spark, aggregates.minute_throughput(parsed), ["partition", "minute"], base + "/out", base + "/checkpoint", "broker_throughput"
     ).select("partition", "minute", "messages", "payload_bytes", "invalid")
@@ -87,8 +88,8 @@ ROW_SINK_SCHEMA = T.StructType(
 def foreach_row_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each valid message to a file-saving writer, then read what it saved."""
     base = run_dir(spark, "row_sink")
-    parsed = aggregates.stream_messages(spark, inputs.topic(data_dir))
-    rows = parsed.where(F.col("error").isNull()).select(*ROW_SINK_SCHEMA.names)
+    parsed = parsed_messages(read_topic(spark, inputs.topic(data_dir), stream=True))
+    rows = drop_copies(parsed.where(F.col("error").isNull()).select("topic", *ROW_SINK_SCHEMA.names)).drop("topic")
     write_rows(rows, BatchFileWriter(base + "/rows", ROW_SINK_SCHEMA), "row_sink", base + "/checkpoint")
     return spark.read.schema(ROW_SINK_SCHEMA).parquet(base + "/rows").select(*ROW_SINK_SCHEMA.names)
 

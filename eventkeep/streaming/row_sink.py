@@ -28,8 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
-    uri = "file://" + folder[len("file:"):] if folder.startswith("file:/") and not folder.startswith("file://") else folder
-    return pafs.FileSystem.from_uri(uri)
+    """Arrow's file system for a folder named as Spark names it."""
+    scheme, colon, rest = folder.partition(":")
+    if scheme in ("s3a", "s3n"):  # Names that only Hadoop has for the same store.
+        return pafs.FileSystem.from_uri("s3:" + rest)
+    if scheme == "file" and colon and not rest.startswith("//"):
+        return pafs.FileSystem.from_uri("file://" + rest)
+    return pafs.FileSystem.from_uri(folder)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
