@@ -1,4 +1,4 @@
-"""Jobs over landed lines: file hygiene, quarantine, and ingest into a keyed table.
+"""Jobs over landed lines: file hygiene, quarantine, and the keyed table they produce.
 
 Lines are cleaned (one leading byte-order mark on line 1 and one trailing carriage
 return removed), blank lines are skipped, and the rest follow the same record rules as
@@ -15,7 +15,7 @@ from eventkeep.functions.text import add_suffix
 from eventkeep.operators.keyed import last_write_wins
 from eventkeep.operators.records import with_validation
 from eventkeep.plans import inputs
-from eventkeep.sources.landing import BOM, cleaned, is_blank, read_landing
+from eventkeep.sources.landing import BOM, cleaned, is_blank
 
 LINE_KEY = ["file_path", "line_number"]
 LINE_VERSION = ["landed_at", "file_path", "line_number"]
@@ -33,11 +33,15 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return checked_lines(lines).where(F.col("error").isNotNull()).select(*LINE_KEY, "line", "error")
 
 
+def line_events(checked: DataFrame) -> DataFrame:
+    """The valid lines' events as stored (suffixed), each with the version of its line."""
+    valid = checked.where(F.col("error").isNull())
+    return valid.select("user_id", "time", add_suffix("event").alias("event"), *LINE_VERSION)
+
+
 def keyed_from_lines(lines: DataFrame) -> DataFrame:
     """The keyed table the valid lines produce: latest line per (user_id, time), suffixed."""
-    valid = checked_lines(lines).where(F.col("error").isNull())
-    rows = valid.select("user_id", "time", add_suffix("event").alias("event"), *LINE_VERSION)
-    return last_write_wins(rows, ["user_id", "time"], LINE_VERSION)
+    return last_write_wins(line_events(checked_lines(lines)), ["user_id", "time"], LINE_VERSION)
 
 
 def file_hygiene(lines: DataFrame) -> DataFrame:
@@ -75,12 +79,3 @@ def landed_line_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_lines(inputs.landed_lines(spark, data_dir))
-
-
-def ingest_landed_files(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Read the landing folder in one batch, quarantine invalid lines and write the keyed
-    table; returns the keyed table read back (``out_dir/keyed``)."""
-    lines = read_landing(spark, folder)
-    quarantined_lines(lines).write.mode("errorifexists").parquet(out_dir + "/quarantine")
-    keyed_from_lines(lines).write.mode("errorifexists").parquet(out_dir + "/keyed")
-    return spark.read.parquet(out_dir + "/keyed")

@@ -557,6 +557,7 @@ BY_QUERY = {
     "republish_and_ingest": REPUBLISHED_TABLE,
     "landed_line_quarantine": QUARANTINED_LINES,
     "file_ingest_to_keyed_table": KEYED_FROM_LINES,
+    "file_stream_to_keyed_table": KEYED_FROM_LINES,
     "landed_line_hygiene": FILE_HYGIENE,
     "stream_to_external_store": INGESTED_TABLE,
     "enrich_with_stored_event": EVENTS_WITH_PREDECESSOR,

@@ -53,16 +53,13 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(_raw_lines(text)).select(*LANDED_LINE.names)
 
 
-def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a file stream of raw text rows; number them per micro-batch
-    with :func:`number_lines` (each file lies in one micro-batch)."""
-    text = (
-        spark.readStream.format("text")
-        .option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    return text.select("value", "_metadata")
+    with :func:`raw_batch_lines` (each file lies in one micro-batch)."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).select("value", "_metadata")
 
 
 def raw_batch_lines(batch: DataFrame) -> DataFrame:
