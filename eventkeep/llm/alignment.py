@@ -42,6 +42,8 @@ _RUN_DOCS = 1 << 16
 _REMEMBERED = 300_000
 #: The mark of the second tokenizer's ids, and the bits of an id.
 _SECOND = np.uint32(1 << 31)
+#: Stands before the ids of a fragment that one of the tokenizers does not spell out again.
+_ODD = (1 << 31) - 1
 _ID = (1 << 23) - 1
 #: No piece holds a line feed, so what follows one reads as in the middle of a text.
 _BARRIER = "\n"
@@ -58,14 +60,30 @@ class PairEncoder(FragmentEncoder):
         self._tokenizer.encode_special_tokens = True
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self._before = len(self._pieces.encode(_BARRIER))
+        self.names = token_bytes(tokenizer_json), piece_bytes(piece_model)
 
     def _encode_new(self, fragments: list[str]) -> list[bytes]:
         # The piece model puts a space before every text. It stands for a fragment's own first
         # one; other fragments, and a lone space, are read behind a barrier instead.
         behind = [not f.startswith(" ") or f == " " for f in fragments]
-        found = self._pieces.encode([_BARRIER + f if b else f[1:] for f, b in zip(fragments, behind)], num_threads=1)
-        seconds = (np.array(ids[self._before :] if b else ids, "<u4") | _SECOND for ids, b in zip(found, behind))
-        return [first + second.tobytes() for first, second in zip(super()._encode_new(fragments), seconds)]
+        seconds = self._pieces.encode([_BARRIER + f if b else f[1:] for f, b in zip(fragments, behind)], num_threads=1)
+        seconds = [ids[self._before :] if b else ids for ids, b in zip(seconds, behind)]
+        firsts = [e.ids for e in self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
+        written = [f.encode() for f in fragments]
+        spelled = [_spelled(written, ids, names) for ids, names in zip((firsts, seconds), self.names)]
+        odd = [[] if a and b else [_ODD] for a, b in zip(*spelled)]
+        # All ids go into one array, which is then cut: most fragments have only two or three.
+        parts = list(itertools.chain.from_iterable(zip(odd, firsts, seconds)))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        ids = np.fromiter(itertools.chain.from_iterable(parts), np.uint32, sizes.sum())
+        ids |= np.repeat(np.tile(np.array([0, 0, _SECOND], np.uint32), len(fragments)), sizes)
+        raw, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)[2::3]).tolist()
+        return [raw[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _spelled(fragments: list[bytes], ids: list[list[int]], names: list[bytes]) -> list[bool]:
+    """Whether the tokens of each fragment spell it."""
+    return [b"".join([names[i] for i in own]) == fragment for fragment, own in zip(fragments, ids)]
 
 
 def piece_bytes(piece_model: bytes) -> list[bytes]:
@@ -80,11 +98,12 @@ class Aligner:
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
         self._encoder = PairEncoder(tokenizer_json, piece_model)
-        self._names = token_bytes(tokenizer_json), piece_bytes(piece_model)
+        self._names = self._encoder.names
         self._sizes = [np.array([len(name) for name in names]) for names in self._names]
         self._fragments = cut_pattern(itertools.chain(*self._names)).findall
         self._most = max(map(len, self._names))
-        self._written = [f"{i}{mark}" for mark in ",|;" for i in range(self._most)]
+        # Every id with each mark behind it, in eight bytes that end in zeros.
+        self._written = np.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(self._most)], "S8").view(np.int64)
 
     def of(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, bytes, str]]:
         """Per text: numbers of first tokens, of second ones and of groups, the links and the groups.
@@ -95,26 +114,35 @@ class Aligner:
         whole = [b" " + text if text else b"" for text in texts]
         for text, ids in zip(whole, self._encoder.encode([self._fragments(text) for text in whole])):
             both = np.frombuffer(ids, "<u4")
-            a, b = both[both < _SECOND].astype(np.int64), (both[both >= _SECOND] ^ _SECOND).astype(np.int64)
-            spelled = (b"".join(map(names.__getitem__, ids.tolist())) for names, ids in zip(self._names, (a, b)))
-            yield self._aligned(a, b) if text and all(s == text for s in spelled) else (0, 0, 0, b"", "")
+            odd = both == _ODD
+            if any_odd := odd.any():
+                both = both[~odd]
+            second = both >= _SECOND
+            a, b = both[~second].astype(np.int64), (both[second] ^ _SECOND).astype(np.int64)
+            # Fragments that are all spelled spell the text; with others among them, look at the whole.
+            known = not any_odd or all(
+                b"".join(map(names.__getitem__, own.tolist())) == text for names, own in zip(self._names, (a, b))
+            )
+            yield self._aligned(a, b) if text and known else (0, 0, 0, b"", "")
 
     def _aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, bytes, str]:
         a_ends, b_ends = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+        ending = np.zeros(a_ends[-1] + 1, np.int8)
+        ending[a_ends] = 1
+        ending[b_ends] += 2
         # Between two neighbouring ends of either kind lies one token of each: a link.
-        ends = np.union1d(a_ends, b_ends)
-        i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        together = (a_ends[i] == ends) & (b_ends[j] == ends)
+        kind = ending[np.flatnonzero(ending)]
+        a_ending, b_ending, together = kind & 1, kind >> 1, kind == 3
+        i, j = np.cumsum(a_ending, dtype=np.int64) - a_ending, np.cumsum(b_ending, dtype=np.int64) - b_ending
         a_last, b_last = i[together], j[together]
         # Every group lists its first tokens, then its second ones.
-        a_at, b_at = np.arange(len(a)), np.arange(len(b))
-        a_place = a_at + np.append(0, b_last + 1)[np.searchsorted(a_last, a_at)]
-        b_place = b_at + (a_last + 1)[np.searchsorted(b_last, b_at)]
+        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))
+        b_place = np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
         written = np.empty(len(a) + len(b), np.int64)
         written[a_place], written[b_place] = a, b
         written[a_place[a_last]] += self._most
         written[b_place[b_last]] += 2 * self._most
-        groups = "".join(map(self._written.__getitem__, written.tolist()))[:-1]
+        groups = self._written[written].tobytes().translate(None, b"\0")[:-1].decode()
         return len(a), len(b), len(a_last), (a[i] << 32 | b[j]).astype("<i8").tobytes(), groups
 
 
