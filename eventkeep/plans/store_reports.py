@@ -266,20 +266,41 @@ def encode_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded_current(current_rows(inputs.event_store(spark, data_dir)))
 
 
+def sessions(current: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of each user's events, separated by more than ``gap`` of inactivity.
+
+    Events are joined into runs within each hour first, then the few runs of an hour across
+    hours, so that a very active user's events are spread over many tasks.
+    """
+    single = current.select(
+        "user_id",
+        F.floor(F.unix_seconds("time") / 3600).alias("hour"),
+        F.col("time").alias("session_start"),
+        F.col("time").alias("session_end"),
+        F.lit(1).cast("long").alias("events"),
+        F.col("event").alias("first_event"),
+        F.col("event").alias("last_event"),
+    )
+    return _joined_runs(_joined_runs(single, ["user_id", "hour"], gap), ["user_id"], gap)
+
+
+def _joined_runs(runs: DataFrame, group: list[str], gap: str) -> DataFrame:
+    """Runs of events with those of the same group joined that lie no more than ``gap`` apart."""
+    by_time = Window.partitionBy(*group).orderBy("session_start")
+    apart = F.col("session_start") > F.lag("session_end").over(by_time) + F.expr(f"INTERVAL {gap}")
+    numbered = runs.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    numbered = numbered.withColumn("run", F.sum("apart").over(by_time))
+    return numbered.groupBy(*group, "run").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.min_by("first_event", "session_start").alias("first_event"),
+        F.max_by("last_event", "session_end").alias("last_event"),
+    ).drop("run")
+
+
 def user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Sessions of each user's current events, separated by more than ``gap`` of inactivity."""
-    current = current_rows(inputs.event_store(spark, data_dir)).select("user_id", "time", "event")
-    by_time = Window.partitionBy("user_id").orderBy("time")
-    starts = F.col("time") > F.lag("time").over(by_time) + F.expr(f"INTERVAL {gap}")
-    numbered = current.withColumn("starts", F.coalesce(starts, F.lit(False)).cast("int"))
-    numbered = numbered.withColumn("session", F.sum("starts").over(by_time))
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("time").alias("session_start"),
-        F.max("time").alias("session_end"),
-        F.count("*").alias("events"),
-        F.min_by("event", "time").alias("first_event"),
-        F.max_by("event", "time").alias("last_event"),
-    ).drop("session")
+    return sessions(current_rows(inputs.event_store(spark, data_dir)), gap)
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from eventkeep.plans.store_reports import funnel, rolling_active
+from eventkeep.plans.store_reports import funnel, rolling_active, sessions
 
 START = dt.datetime(2024, 6, 1, 23, 59)
 
@@ -49,3 +49,23 @@ def test_funnel_equals_a_walk_through_each_users_events(spark):
 def test_a_funnel_nobody_enters_still_lists_its_steps(spark):
     got = funnel(_versions(spark, []), ("a", "b")).collect()
     assert [tuple(r) for r in got] == [(1, "a", 0, None), (2, "b", 0, None)]
+
+
+def test_sessions_equal_a_walk_through_each_users_events(spark):
+    rnd = random.Random(11)
+    start, gap = dt.datetime(2024, 6, 1, 22), dt.timedelta(minutes=30)
+    rows = {}
+    for user, n in (("busy", 400), ("calm", 40), ("once", 1)):
+        at = start
+        for i in range(n):  # Distances of exactly the gap, and a microsecond more, are among them.
+            rows[user, at] = rnd.choice(["a", "b", None])
+            at += rnd.choice([gap, gap + dt.timedelta(microseconds=1), dt.timedelta(minutes=rnd.randrange(1, 50))])
+    expected = []
+    for (user, at), event in sorted(rows.items(), key=lambda row: row[0]):
+        if expected and expected[-1][0] == user and at - expected[-1][2] <= gap:
+            expected[-1][2:] = [at, expected[-1][3] + 1, expected[-1][4], event]
+        else:
+            expected.append([user, at, at, 1, event, event])
+    events = spark.createDataFrame([(*key, event) for key, event in rows.items()], "user_id string, time timestamp, event string")
+    got = sessions(events).select("user_id", "session_start", "session_end", "events", "first_event", "last_event")
+    assert [list(r) for r in got.orderBy("user_id", "session_start").collect()] == expected
