@@ -48,7 +48,9 @@ def create(spark: SparkSession, tables: LandingTables) -> None:
 
 def ingest_lines(lines: DataFrame, tables: LandingTables) -> None:
     """Upsert the events of numbered lines and quarantine the lines that break a rule."""
-    checked = checked_lines(lines).persist()
+    # Only what is written is cached: a task reads a cached partition as a whole.
+    raw = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
+    checked = checked_lines(lines).select(*LINE_VERSION, *EVENT.names, raw, "error").persist()
     try:
         latest = last_write_wins(line_events(checked), KEY_COLUMNS, LINE_VERSION, keep_version=True)
         latest.select(*STORED.names).write.insertInto(tables.store)
