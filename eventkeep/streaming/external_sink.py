@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventkeep.functions.text import add_suffix
 from eventkeep.operators.keyed import last_write_wins
-from eventkeep.operators.messages import parsed_messages
+from eventkeep.operators.messages import accepted, parsed_messages, rejected, to_write
 from eventkeep.schema import KEY_COLUMNS
 from eventkeep.sources import quarantine
 from eventkeep.sources.external import WRITE_TIME, EventStore, write_time
@@ -21,19 +21,22 @@ def store_rows(parsed: DataFrame) -> DataFrame:
 
     Earlier messages of a key would be overwritten at once, so they are not sent.
     """
-    valid = parsed.where(F.col("error").isNull())
+    return _latest(parsed.where(F.col("error").isNull()))
+
+
+def _latest(valid: DataFrame) -> DataFrame:
     rows = valid.select("user_id", "time", add_suffix("event").alias("event"), write_time().alias(WRITE_TIME))
     return last_write_wins(rows, KEY_COLUMNS, [WRITE_TIME], keep_version=True)
 
 
 def send_batch(parsed: DataFrame, batch_id: int, target: EventStore, quarantine_table: str) -> None:
     """Upsert a batch's valid messages and quarantine the others; repeating it changes nothing."""
-    parsed = parsed.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    messages = to_write(parsed.withColumn("batch_id", F.lit(batch_id).cast("long")), "batch_id").persist()
     try:
-        target.upsert(store_rows(parsed))
-        quarantine.append(parsed, quarantine_table)
+        target.upsert(_latest(accepted(messages)))
+        quarantine.append(rejected(messages), quarantine_table)
     finally:
-        parsed.unpersist()
+        messages.unpersist()
 
 
 def stream_to_store(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventkeep.operators.messages import parsed_messages
 from eventkeep.schema import ENVELOPE
-from eventkeep.streaming import ingest, landing
+from eventkeep.streaming import external_sink, ingest, landing
 
 MESSAGES = 2000
 PAYLOAD = 2000
@@ -46,6 +46,20 @@ def test_ingest(spark, parsed):
     assert (row["offset"], row["value"], row["error"]) == (0, b"broken", "missing_field")
 
 
+def test_external_store(spark, parsed):
+    bad, found, before = f"bad_{uuid.uuid4().hex[:10]}", [], _cached_bytes(spark)
+
+    class Store:
+        def upsert(self, rows):
+            found.append((rows.count(), _cached_bytes(spark) - before))
+
+    external_sink.quarantine.create(spark, bad)
+    external_sink.send_batch(parsed, 0, Store(), bad)
+    (rows, size), = found
+    assert rows == MESSAGES - 1 and 0 < size < 200 * MESSAGES
+    assert [(r["value"], r["error"]) for r in spark.table(bad).collect()] == [(b"broken", "missing_field")]
+
+
 def test_landed_lines(spark, lines, monkeypatch):
     tables, found, before = landing.LandingTables.in_database(f"t_{uuid.uuid4().hex[:10]}"), [], _cached_bytes(spark)
     latest = landing.last_write_wins
