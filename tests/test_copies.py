@@ -7,7 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from eventkeep.schema import ENVELOPE
+from eventkeep.operators.messages import distinct_offsets
+from eventkeep.plans.offsets import replay_plan
+from eventkeep.schema import ENVELOPE, OFFSET_LOG
 from eventkeep.streaming.copies import BLOCK, drop_copies
 from eventkeep.streaming.row_sink import _filesystem
 from eventkeep.streaming.runner import start
@@ -58,3 +60,38 @@ def test_row_writer_takes_the_names_spark_gives_folders(tmp_path):
     assert _filesystem(f"file:{tmp_path}")[1] == str(tmp_path)
     fs, path = _filesystem("s3a://bucket/folder?region=eu-west-1")
     assert (fs.type_name, path) == ("s3", "bucket/folder")
+
+
+def test_distinct_offsets_are_those_of_the_messages(spark):
+    rnd = random.Random(2)
+    dense, sparse = range(1000, 1200), [rnd.randrange(1 << 62) for _ in range(200)]
+    rows = [(t, p, o) for t in ("t", "u") for p in (0, 1, None) for o in [0, 63, 64, None, *dense, *sparse] if rnd.random() < 0.8]
+    messages = spark.createDataFrame(rows + rows[::2], "topic string, partition int, offset long").repartition(5)
+    assert sorted(map(str, distinct_offsets(messages, "topic", "partition").collect())) == sorted(
+        map(str, messages.distinct().collect())
+    )
+    assert sorted(map(str, distinct_offsets(messages).collect())) == sorted(map(str, messages.drop("topic").distinct().collect()))
+
+
+def _shuffled_rows(node) -> int:
+    """Rows written to all exchanges of a plan that has run."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_rows(node.plan())
+    written = node.metrics().get("shuffleRecordsWritten")
+    children = node.children()
+    below = sum(_shuffled_rows(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_replay_plan_needs_few_entries_for_many_messages(spark, tmp_path):
+    for _ in range(2):  # Every message has a copy.
+        messages = spark.range(100_000).select(F.lit(0).alias("partition"), F.col("id").alias("offset"))
+        messages.write.mode("append").parquet(f"{tmp_path}/archive")
+    at = dt.datetime(2024, 6, 1)
+    log = spark.createDataFrame([("q", 0, "t", 0, 0, 60_000, at, at)], OFFSET_LOG)
+    plan = replay_plan(spark.read.parquet(f"{tmp_path}/archive"), log)
+    assert len(plan.collect()) == 140_000
+    assert 0 < _shuffled_rows(plan._jdf.queryExecution().executedPlan()) < 10_000
