@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventkeep.operators.messages import parsed_messages
 from eventkeep.schema import ENVELOPE
+from eventkeep.sources import quarantine
 from eventkeep.streaming import external_sink, ingest, landing
 
 MESSAGES = 2000
@@ -53,7 +54,7 @@ def test_external_store(spark, parsed):
         def upsert(self, rows):
             found.append((rows.count(), _cached_bytes(spark) - before))
 
-    external_sink.quarantine.create(spark, bad)
+    quarantine.create(spark, bad)
     external_sink.send_batch(parsed, 0, Store(), bad)
     (rows, size), = found
     assert rows == MESSAGES - 1 and 0 < size < 200 * MESSAGES
