@@ -62,3 +62,12 @@ def test_words_outside_the_dictionary_keep_their_pairs(spark, monkeypatch):
 
 def test_nothing_is_learned_from_nothing(spark):
     assert katz.train(spark.createDataFrame([], "doc_id long, text string")) is None
+
+
+def test_training_writes_few_bytes_for_every_pair(spark, monkeypatch, tmp_path):
+    draws = np.random.default_rng(1).zipf(1.3, (300, 1000)) % 50_000
+    texts = [(i, " ".join(f"w{n}" for n in row)) for i, row in enumerate(draws.tolist())]  # Made-up words.
+    pairs = len({pair for row in draws.tolist() for pair in zip(row, row[1:])})
+    monkeypatch.setattr("eventkeep.workspace.base_dir", lambda _: str(tmp_path))
+    katz.train(id_and_text(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 10 * pairs
