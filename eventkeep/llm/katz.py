@@ -27,7 +27,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from eventkeep.llm.tables import id_and_text, slices, stored
 from eventkeep.workspace import run_dir
@@ -44,9 +43,10 @@ _SIGN = -(1 << 63)
 #: Keys of pairs are positive; those with a word outside the dictionary are hashes with this bit set.
 _HASHED = 1 << 62
 _TURN = 21
-_COUNTED = 1 << 22
+#: Different words that a task counts before it sends their counts on.
+_COUNTED = 1 << 18
 #: Bytes of text whose pairs are sent together.
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 #: Tokens of the training text to a part.
 _PART_TOKENS = 1 << 22
 #: Pairs after a word share a part, except after the words with ids below this one.
@@ -243,7 +243,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             for text in slice_texts:
                 found.update(text.lower().split())
             found[b""] += len(slice_texts)
-            if len(found) > _COUNTED // 8:
+            if len(found) > _COUNTED:
                 yield _rows(found)
                 found.clear()
         yield _rows(found)
@@ -386,16 +386,7 @@ def train(texts: DataFrame) -> Model | None:
         dictionary.pairs, dictionary.gains = (found.column(i).to_numpy() for i in range(2))
 
     zero = F.lit(0.0)
-
-    def after_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = pa.array(gains.after[batch.column("first").to_numpy()])
-            yield pa.record_batch([*batch.columns, values], [*batch.schema.names, "after"])
-
-    of_own = after.where("first >= 0")
-    of_own = of_own.mapInArrow(after_own, StructType([*of_own.schema.fields, StructField("after", DoubleType())]))
-    of_rare = of_hashes.select("first", (F.col("scale") - F.col("backoff")).alias("after"))
-    after = of_own.unionByName(after.where("first < 0").join(of_rare, "first"))
+    after = after.join(histories.select("first", (F.col("scale") - F.col("backoff")).alias("after")), "first")
     gain = F.log10("mass") + F.col("after") - F.log10("lower")
     of_pairs = after.select(_pair_key(F.col("first"), F.col("second")).alias("key"), zero.alias("known"), zero.alias("base"), gain.alias("score"))
     of_words = words.where(~is_frequent).withColumn("first", code).join(of_hashes, "first").select(
